@@ -137,3 +137,49 @@ def normalize_amount(clean: DataFrame) -> DataFrame:
     spread = F.col("_max") - F.col("_min")
     minmax = F.when(spread > 0, (amount - F.col("_min")) / spread)
     return joined.select(*clean.columns, z.alias("amount_z"), minmax.alias("amount_minmax"))
+
+
+# Reference SQL (DuckDB dialect) over a view named card_txn, used to test these operators.
+
+
+def _clean_rows_sql() -> str:
+    checks = []
+    for c in layout.DATA_COLUMNS:
+        checks.append(f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in layout.DOUBLE_COLUMNS else ""))
+    typed = ", ".join("CAST(trunc(Time) AS INTEGER) AS Time" if c == "Time" else c for c in layout.DATA_COLUMNS)
+    return (
+        f"SELECT {typed} FROM (SELECT DISTINCT {', '.join(layout.DATA_COLUMNS)} FROM card_txn "
+        f"WHERE {' AND '.join(checks)}) AS d WHERE Amount >= 0 AND Time >= 0 AND Class IN (0, 1)"
+    )
+
+
+# The clean rows C: complete, distinct on the raw data columns, valid, Time truncated.
+CLEAN_ROWS_SQL = _clean_rows_sql()
+
+
+def _exact_bounds_sql(source: str) -> str:
+    return f"""
+    SELECT min(Amount) FILTER (WHERE rn >= ceil(CAST(n AS DECIMAL(38,0)) * 0.01)) AS lower_bound,
+           min(Amount) FILTER (WHERE rn >= ceil(CAST(n AS DECIMAL(38,0)) * 0.99)) AS upper_bound
+    FROM (SELECT Amount, row_number() OVER (ORDER BY Amount) AS rn, count(*) OVER () AS n FROM {source}) AS r
+    """
+
+
+# Exact 1st and 99th percentiles of clean amounts.
+QUANTILE_BOUNDS_EXACT_SQL = f"WITH c AS ({CLEAN_ROWS_SQL}) {_exact_bounds_sql('c')}"
+
+# Clean rows within the exact bounds.
+TRIM_OUTLIERS_EXACT_SQL = (
+    f"WITH c AS ({CLEAN_ROWS_SQL}), b AS ({_exact_bounds_sql('c')}) "
+    f"SELECT c.* FROM c, b WHERE c.Amount BETWEEN b.lower_bound AND b.upper_bound"
+)
+
+# Clean rows with standard-score and min-max scaled amounts.
+NORMALIZE_AMOUNT_SQL = f"""
+WITH c AS ({CLEAN_ROWS_SQL}),
+s AS (SELECT avg(Amount) AS m, stddev_samp(Amount) AS sd, min(Amount) AS lo, max(Amount) AS hi FROM c)
+SELECT c.*,
+       CASE WHEN s.sd > 0 THEN (c.Amount - s.m) / s.sd END AS amount_z,
+       CASE WHEN s.hi > s.lo THEN (c.Amount - s.lo) / (s.hi - s.lo) END AS amount_minmax
+FROM c, s
+"""

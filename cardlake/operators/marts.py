@@ -13,6 +13,7 @@ from cardlake import layout
 from cardlake.functions import columns as C
 from cardlake.functions import measures as M
 from cardlake.functions.quantiles import exact_quantiles
+from cardlake.operators.cleaning import CLEAN_ROWS_SQL
 
 
 def fraud_stats(clean: DataFrame) -> DataFrame:
@@ -213,3 +214,136 @@ def segment_fraud_summary(clean: DataFrame, current_accounts: DataFrame) -> Data
         F.try_divide(F.sum("_f").cast("double"), F.sum("_n")).alias("fraud_rate"),
         F.sum("_amt").alias("total_amount"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a view named card_txn, used to test these marts.
+
+_FRAUD_MEASURES_SQL = """
+count(*) AS total_transactions,
+CAST(coalesce(sum(Class), 0) AS BIGINT) AS total_frauds,
+sum(Class) / count(*) AS fraud_rate,
+sum(Amount) AS total_amount,
+sum(Amount) FILTER (WHERE Class = 1) AS fraud_amount,
+sum(Amount) FILTER (WHERE Class = 0) AS nonfraud_amount,
+avg(Amount) AS avg_amount,
+avg(Amount) FILTER (WHERE Class = 1) AS avg_fraud_amount,
+avg(Amount) FILTER (WHERE Class = 0) AS avg_nonfraud_amount
+"""
+
+_BAND_SQL = """CASE WHEN Amount < 10 THEN '0-10' WHEN Amount < 50 THEN '10-50' WHEN Amount < 100 THEN '50-100'
+ WHEN Amount < 500 THEN '100-500' WHEN Amount < 1000 THEN '500-1000' ELSE '1000+' END"""
+
+_BAND_ORDER_SQL = """CASE WHEN Amount < 10 THEN 1 WHEN Amount < 50 THEN 2 WHEN Amount < 100 THEN 3
+ WHEN Amount < 500 THEN 4 WHEN Amount < 1000 THEN 5 ELSE 6 END"""
+
+_HOUR_SQL = "CAST(trunc(Time / 3600) AS INTEGER)"
+_DAY_SQL = "CAST(trunc(Time / 86400) AS INTEGER)"
+
+# Overall fraud measures of the clean rows.
+FRAUD_STATS_SQL = f"WITH c AS ({CLEAN_ROWS_SQL}) SELECT 'ALL' AS Class, {_FRAUD_MEASURES_SQL} FROM c"
+
+# Fraud measures per elapsed hour.
+FRAUD_HOURLY_SQL = (
+    f"WITH c AS ({CLEAN_ROWS_SQL}) SELECT {_HOUR_SQL} AS hour, {_FRAUD_MEASURES_SQL} FROM c GROUP BY 1 ORDER BY 1"
+)
+
+# Fraud measures per amount band.
+FRAUD_AMOUNT_BUCKETS_SQL = (
+    f"WITH c AS ({CLEAN_ROWS_SQL}) SELECT {_BAND_SQL} AS amount_bucket, {_BAND_ORDER_SQL} AS bucket_order, "
+    f"{_FRAUD_MEASURES_SQL} FROM c GROUP BY 1, 2 ORDER BY 2"
+)
+
+
+def _exact_dist_sql(by: str | None) -> str:
+    part = f"PARTITION BY {by}" if by else ""
+    key = f"{by}," if by else ""
+    pcts = ", ".join(
+        f"min(Amount) FILTER (WHERE rn >= ceil(CAST(n AS DECIMAL(38,0)) * {p})) AS {name}"
+        for name, p in [("median_amount", "0.5"), ("p25_amount", "0.25"), ("p75_amount", "0.75"), ("p95_amount", "0.95")]
+    )
+    label = "'ALL' AS Class," if not by else f"{by},"
+    group = f"GROUP BY {by} ORDER BY {by}" if by else ""
+    return f"""
+    WITH c AS ({CLEAN_ROWS_SQL}),
+    r AS (SELECT {key} Amount, row_number() OVER ({part} ORDER BY Amount) AS rn, count(*) OVER ({part}) AS n FROM c)
+    SELECT {label} min(Amount) AS min_amount, max(Amount) AS max_amount, avg(Amount) AS avg_amount,
+           stddev_samp(Amount) AS std_amount, {pcts}
+    FROM r {group}
+    """
+
+
+# Amount distribution with exact percentiles, over all clean rows and per label.
+AMOUNT_DIST_EXACT_SQL = _exact_dist_sql(None)
+AMOUNT_DIST_BY_CLASS_EXACT_SQL = _exact_dist_sql("Class")
+
+# Rate measures by hour and band with every subtotal.
+FRAUD_HOUR_BUCKET_CUBE_SQL = f"""
+WITH c AS ({CLEAN_ROWS_SQL}), k AS (SELECT {_HOUR_SQL} AS hour, {_BAND_SQL} AS amount_bucket, Class, Amount FROM c)
+SELECT CASE GROUPING(hour, amount_bucket) WHEN 0 THEN 'hour_bucket' WHEN 1 THEN 'hour' WHEN 2 THEN 'bucket'
+       ELSE 'all' END AS level,
+       hour, amount_bucket, count(*) AS total_transactions, CAST(coalesce(sum(Class), 0) AS BIGINT) AS total_frauds,
+       sum(Class) / count(*) AS fraud_rate, sum(Amount) AS total_amount
+FROM k GROUP BY CUBE (hour, amount_bucket)
+"""
+
+# Transactions, total and mean amount per capture day.
+DAILY_AMOUNTS_SQL = (
+    f"WITH c AS ({CLEAN_ROWS_SQL}) SELECT {_DAY_SQL} AS day, count(*) AS transactions, "
+    f"sum(Amount) AS total_amount, avg(Amount) AS avg_amount FROM c GROUP BY 1 ORDER BY 1"
+)
+
+# Fraud count and rate per capture day.
+DAILY_FRAUD_RATE_SQL = (
+    f"WITH c AS ({CLEAN_ROWS_SQL}) SELECT {_DAY_SQL} AS day, count(*) AS total_transactions, "
+    f"CAST(coalesce(sum(Class), 0) AS BIGINT) AS total_frauds, sum(Class) / count(*) AS fraud_rate "
+    f"FROM c GROUP BY 1 ORDER BY 1"
+)
+
+# Fraud measures per customer.
+CUSTOMER_SUMMARY_SQL = (
+    f"WITH c AS ({CLEAN_ROWS_SQL}) SELECT customer_id, {_FRAUD_MEASURES_SQL} FROM c GROUP BY customer_id"
+)
+
+# Transactions, amounts and frauds per customer and day.
+CUSTOMER_DAILY_SUMMARY_SQL = f"""
+WITH c AS ({CLEAN_ROWS_SQL})
+SELECT customer_id, {_DAY_SQL} AS day, count(*) AS transactions, sum(Amount) AS total_amount,
+       CAST(coalesce(sum(Class), 0) AS BIGINT) AS total_frauds, sum(Amount) FILTER (WHERE Class = 1) AS fraud_amount
+FROM c GROUP BY 1, 2
+"""
+
+# The 20 customers with the largest fraudulent amount.
+TOP_FRAUD_CUSTOMERS_SQL = f"""
+WITH c AS ({CLEAN_ROWS_SQL}),
+p AS (SELECT customer_id, sum(Amount) FILTER (WHERE Class = 1) AS fraud_amount,
+             count(*) FILTER (WHERE Class = 1) AS total_frauds, count(*) AS total_transactions
+      FROM c GROUP BY customer_id HAVING count(*) FILTER (WHERE Class = 1) > 0)
+SELECT CAST(row_number() OVER (ORDER BY fraud_amount DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, fraud_amount, total_frauds, total_transactions
+FROM p ORDER BY rank LIMIT 20
+"""
+
+# Rate measures and amounts per hour of the day.
+HOUR_OF_DAY_FRAUD_SQL = f"""
+WITH c AS ({CLEAN_ROWS_SQL})
+SELECT CAST({_HOUR_SQL} % 24 AS INTEGER) AS hour_of_day, count(*) AS total_transactions,
+       CAST(coalesce(sum(Class), 0) AS BIGINT) AS total_frauds, sum(Class) / count(*) AS fraud_rate,
+       sum(Amount) AS total_amount, sum(Amount) FILTER (WHERE Class = 1) AS fraud_amount
+FROM c GROUP BY 1 ORDER BY 1
+"""
+
+# Rate measures per segment and country of the customer's current account.
+SEGMENT_FRAUD_SUMMARY_SQL = f"""
+WITH c AS ({CLEAN_ROWS_SQL}),
+v AS (SELECT DISTINCT * FROM card_accounts),
+a AS (SELECT customer_id, lower(trim(segment)) AS segment, upper(home_country) AS home_country,
+             row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC,
+               CASE v.status WHEN 'closed' THEN 3 WHEN 'blocked' THEN 2 WHEN 'active' THEN 1 ELSE 0 END DESC,
+               v.account_ref DESC, v.segment DESC, v.home_country DESC, v.credit_limit DESC, v.opened_on DESC) AS rn
+      FROM v)
+SELECT a.segment, a.home_country, count(DISTINCT c.customer_id) AS customers, count(*) AS total_transactions,
+       CAST(coalesce(sum(c.Class), 0) AS BIGINT) AS total_frauds, sum(c.Class) / count(*) AS fraud_rate,
+       sum(c.Amount) AS total_amount
+FROM c LEFT JOIN (SELECT * FROM a WHERE rn = 1) AS a ON c.customer_id = a.customer_id
+GROUP BY 1, 2
+"""

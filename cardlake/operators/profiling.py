@@ -12,25 +12,61 @@ from pyspark.sql import functions as F
 from cardlake import layout
 from cardlake.functions import columns as C
 from cardlake.functions import measures as M
+from cardlake.operators.cleaning import CLEAN_ROWS_SQL
 
 
 def describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """count, mean, stddev (sample), min and max per numeric column, all doubles but count.
 
     NULLs are skipped; NaN orders above every number, so it shows in mean, stddev and max.
+    Integer columns are summed exactly as decimals. The deviation is computed in a second
+    aggregate around a per-column shift near the mean (a broadcast one-row table), which
+    keeps the variance accurate for large-magnitude keys such as ids.
     """
     columns = columns or layout.DATA_COLUMNS
-    aggs = []
+    dtypes = dict(df.dtypes)
+    integral = {c for c in columns if dtypes[c] in ("bigint", "int", "smallint", "tinyint")}
+    first = []
     for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [
+        x = F.col(c)
+        total = F.sum(x.cast("decimal(38,0)")) if c in integral else F.sum(x.cast("double"))
+        first += [
             F.count(x).alias(f"{c}__n"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__sd"),
-            F.min(x).alias(f"{c}__min"),
-            F.max(x).alias(f"{c}__max"),
+            total.alias(f"{c}__sum"),
+            F.min(x.cast("double")).alias(f"{c}__min"),
+            F.max(x.cast("double")).alias(f"{c}__max"),
+        ]
+    sums = df.agg(*first)
+    means = sums.select(
+        "*",
+        *[
+            F.try_divide(F.col(f"{c}__sum").cast("double"), F.col(f"{c}__n")).alias(f"{c}__mean")
+            for c in columns
+        ],
+    )
+    shifts = means.select(
+        "*",
+        *[
+            (
+                F.round(F.col(f"{c}__mean")).cast("decimal(38,0)")
+                if c in integral
+                else F.when(F.isnan(F.col(f"{c}__mean")), F.lit(0.0)).otherwise(F.col(f"{c}__mean"))
+            ).alias(f"{c}__shift")
+            for c in columns
+        ],
+    )
+    centred = df.select(*columns).crossJoin(F.broadcast(shifts.select(*[f"{c}__shift" for c in columns])))
+    spread = centred.agg(
+        *[
+            F.stddev_samp(
+                ((F.col(c).cast("decimal(38,0)") - F.col(f"{c}__shift")).cast("double"))
+                if c in integral
+                else (F.col(c) - F.coalesce(F.col(f"{c}__shift"), F.lit(0.0)))
+            ).alias(f"{c}__sd")
+            for c in columns
         ]
-    stats = df.agg(*aggs)
+    )
+    stats = means.crossJoin(spread)
     return stats.select(
         F.inline(
             F.array(
@@ -203,3 +239,92 @@ def feature_percentiles(
             )
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over views named after the landed tables, used in tests.
+
+_CASTS = {c: f"CAST({c} AS DOUBLE)" for c in layout.DATA_COLUMNS}
+
+# count, mean, stddev, min and max per numeric data column; deviations around a shift near the mean.
+PROFILE_DESCRIBE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, avg({_CASTS[c]}) AS mean, "
+    f"stddev_samp({_CASTS[c]} - (SELECT coalesce(round(avg({c})), 0) FROM card_txn WHERE NOT isnan({_CASTS[c]}))) AS stddev, "
+    f"min({_CASTS[c]}) AS min, max({_CASTS[c]}) AS max FROM card_txn"
+    for c in layout.DATA_COLUMNS
+)
+
+# NULL counts as one wide row.
+PROFILE_NULL_COUNTS_SQL = "SELECT " + ", ".join(
+    f"CAST(count(*) - count({c}) AS BIGINT) AS {c}" for c in [*layout.DATA_COLUMNS, *layout.LINEAGE_COLUMNS]
+) + " FROM card_txn"
+
+# Negative and zero amounts.
+PROFILE_AMOUNT_SIGNS_SQL = (
+    "SELECT CAST(count(*) FILTER (WHERE Amount < 0) AS BIGINT) AS negative_amounts, "
+    "CAST(count(*) FILTER (WHERE Amount = 0) AS BIGINT) AS zero_amounts FROM card_txn"
+)
+
+# Earliest and latest event time.
+PROFILE_TIME_RANGE_SQL = "SELECT min(Time) AS min_time, max(Time) AS max_time FROM card_txn"
+
+# Rows per label value.
+CLASS_COUNTS_SQL = "SELECT Class, CAST(count(*) AS BIGINT) AS count FROM card_txn GROUP BY Class ORDER BY Class"
+
+# Share of rows per label value.
+CLASS_SHARES_SQL = (
+    "SELECT Class, CAST(count(*) AS BIGINT) AS count, count(*) / sum(count(*)) OVER () AS rate "
+    "FROM card_txn GROUP BY Class ORDER BY Class"
+)
+
+# Rate measures per amount band on raw rows.
+PROFILE_BUCKET_RATES_SQL = """
+SELECT CASE WHEN Amount < 10 THEN '0-10' WHEN Amount < 50 THEN '10-50' WHEN Amount < 100 THEN '50-100'
+            WHEN Amount < 500 THEN '100-500' WHEN Amount < 1000 THEN '500-1000' ELSE '1000+' END AS amount_bucket,
+       count(*) AS total_transactions, CAST(coalesce(sum(Class), 0) AS BIGINT) AS total_frauds,
+       coalesce(sum(Class), 0) / count(*) AS fraud_rate
+FROM card_txn GROUP BY 1 ORDER BY 1
+"""
+
+# Rate measures per elapsed hour on raw rows.
+PROFILE_HOURLY_RATES_SQL = """
+SELECT CAST(trunc(Time / 3600) AS INTEGER) AS hour, count(*) AS total_transactions,
+       CAST(coalesce(sum(Class), 0) AS BIGINT) AS total_frauds, coalesce(sum(Class), 0) / count(*) AS fraud_rate
+FROM card_txn WHERE Time IS NULL OR NOT isnan(Time) GROUP BY 1 ORDER BY 1
+"""
+
+
+def _corr_sql(f: str) -> str:
+    ok = f"{f} IS NOT NULL AND NOT isnan({f}) AND Class IS NOT NULL"
+    y, x = "CAST(Class AS DOUBLE)", f"CAST({f} AS DOUBLE)"
+    sxx = f"regr_sxx({y}, {x}) FILTER (WHERE {ok})"
+    syy = f"regr_syy({y}, {x}) FILTER (WHERE {ok})"
+    sxy = f"regr_sxy({y}, {x}) FILTER (WHERE {ok})"
+    return f"CASE WHEN {sxx} * {syy} > 0 THEN {sxy} / sqrt({sxx} * {syy}) END"
+
+
+# Pearson correlation of each feature with the label.
+FEATURE_CORRELATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, {i} AS position, {_corr_sql(f)} AS correlation FROM card_txn"
+    for i, f in enumerate(layout.PROFILE_FEATURES, start=1)
+)
+
+# Features ranked by absolute correlation with the label.
+RANK_FEATURES_SQL = f"""
+WITH c AS ({FEATURE_CORRELATIONS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, position) AS INTEGER) AS rank,
+       feature, correlation, abs(correlation) AS abs_correlation
+FROM c ORDER BY rank
+"""
+
+
+def _feature_stats_sql() -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT Class, '{f}' AS feature, CAST(count(*) AS BIGINT) AS rows, avg({f}) AS mean, "
+        f"stddev_samp({f}) AS stddev FROM c GROUP BY Class"
+        for f in layout.PROFILE_FEATURES
+    )
+    return f"WITH c AS ({CLEAN_ROWS_SQL}) {parts}"
+
+
+# Mean and spread of each feature per label over clean rows.
+FEATURE_STATS_BY_CLASS_SQL = _feature_stats_sql()

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from cardlake import layout
 from cardlake.functions import columns as C
 from cardlake.functions.quantiles import approx_quantiles, exact_quantiles
+from cardlake.operators.cleaning import CLEAN_ROWS_SQL
 
 # Largest rule table evaluated as one aggregate; the table is configuration, not data.
 MAX_RULES = 10_000
@@ -377,3 +378,141 @@ def dq_summary(txn: DataFrame, rules: DataFrame) -> DataFrame:
     v = F.col("violations")
     status = F.when(v.isNull(), "unknown").when(v > 0, "fail").otherwise("pass")
     return out.select("check", "subject", "violations", status.alias("status"))
+
+
+# Reference SQL (DuckDB dialect) over views named after the landed tables, used in tests.
+
+_ALL_TXN_COLUMNS = [*layout.DATA_COLUMNS, *layout.LINEAGE_COLUMNS]
+_DATA = ", ".join(layout.DATA_COLUMNS)
+
+
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c in layout.DOUBLE_COLUMNS else f"{c} IS NULL"
+
+
+_INCOMPLETE_SQL = " OR ".join(_missing_sql(c) for c in layout.DATA_COLUMNS)
+_VALID_SQL = "(Amount >= 0 AND Time >= 0 AND Class IN (0, 1))"
+
+# NULL count per landed column.
+DQ_NULL_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) - count({c}) AS BIGINT) AS null_count FROM card_txn"
+    for c in _ALL_TXN_COLUMNS
+)
+
+# NULL, NaN and infinity counts per double column.
+DQ_NONFINITE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) - count({c}) AS BIGINT) AS null_count, "
+    f"CAST(count(*) FILTER (WHERE isnan({c})) AS BIGINT) AS nan_count, "
+    f"CAST(count(*) FILTER (WHERE isinf({c})) AS BIGINT) AS inf_count FROM card_txn"
+    for c in layout.DOUBLE_COLUMNS
+)
+
+# Total, distinct and surplus rows over the data columns.
+DQ_DUPLICATE_SUMMARY_SQL = f"""
+WITH g AS (SELECT count(*) AS n FROM card_txn GROUP BY {_DATA})
+SELECT 'total_rows' AS metric, CAST(coalesce(sum(n), 0) AS BIGINT) AS value FROM g
+UNION ALL SELECT 'distinct_rows', CAST(count(*) AS BIGINT) FROM g
+UNION ALL SELECT 'duplicate_rows', CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) FROM g
+"""
+
+# Each repeated data tuple with its number of copies.
+DQ_DUPLICATE_ROWS_SQL = (
+    f"SELECT {_DATA}, CAST(count(*) AS BIGINT) AS copies FROM card_txn GROUP BY {_DATA} HAVING count(*) > 1"
+)
+
+# Negative amounts and negative times.
+DQ_RANGE_REPORT_SQL = """
+SELECT 'invalid_amount' AS issue, CAST(count(*) FILTER (WHERE Amount < 0) AS BIGINT) AS count FROM card_txn
+UNION ALL SELECT 'invalid_time', CAST(count(*) FILTER (WHERE Time < 0) AS BIGINT) FROM card_txn
+"""
+
+# Labels outside 0 and 1.
+DQ_INVALID_CLASS_SQL = (
+    "SELECT 'invalid_class' AS issue, CAST(count(*) FILTER (WHERE Class NOT IN (0, 1)) AS BIGINT) AS count "
+    "FROM card_txn"
+)
+
+# Zero or negative amounts.
+DQ_NONPOSITIVE_AMOUNT_SQL = (
+    "SELECT 'nonpositive_amount' AS issue, CAST(count(*) FILTER (WHERE Amount <= 0) AS BIGINT) AS count "
+    "FROM card_txn"
+)
+
+# Amounts outside the exact 1st and 99th percentiles, with the bounds.
+DQ_OUTLIER_REPORT_EXACT_SQL = """
+WITH a AS (SELECT Amount FROM card_txn WHERE Amount IS NOT NULL AND NOT isnan(Amount)),
+r AS (SELECT Amount, row_number() OVER (ORDER BY Amount) AS rn, count(*) OVER () AS n FROM a),
+b AS (SELECT min(Amount) FILTER (WHERE rn >= ceil(CAST(n AS DECIMAL(38,0)) * 0.01)) AS lower_bound,
+             min(Amount) FILTER (WHERE rn >= ceil(CAST(n AS DECIMAL(38,0)) * 0.99)) AS upper_bound FROM r)
+SELECT 'amount_outliers' AS issue,
+       CAST((SELECT count(*) FROM a WHERE a.Amount < b.lower_bound OR a.Amount > b.upper_bound) AS BIGINT) AS count,
+       b.lower_bound, b.upper_bound
+FROM b
+"""
+
+# Per landing file: rows, incomplete, invalid and repeated rows.
+DQ_BY_SOURCE_FILE_SQL = f"""
+WITH t AS (SELECT source_file, {_DATA}, count(*) AS n, min(ingestion_timestamp) AS ts,
+                  bool_or({_INCOMPLETE_SQL}) AS incomplete
+           FROM card_txn GROUP BY source_file, {_DATA})
+SELECT source_file, min(ts) AS ingestion_timestamp, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(coalesce(sum(n) FILTER (WHERE incomplete), 0) AS BIGINT) AS incomplete_rows,
+       CAST(coalesce(sum(n) FILTER (WHERE NOT incomplete AND NOT {_VALID_SQL}), 0) AS BIGINT) AS invalid_rows,
+       CAST(sum(n) - count(*) AS BIGINT) AS duplicate_rows
+FROM t GROUP BY source_file
+"""
+
+# Data tuples landed in two or more files.
+DQ_CROSS_FILE_DUPLICATES_SQL = f"""
+SELECT {_DATA}, CAST(count(DISTINCT source_file) AS BIGINT) AS files, CAST(count(*) AS BIGINT) AS copies,
+       arg_min(source_file, (ingestion_timestamp, source_file)) AS first_file
+FROM card_txn GROUP BY {_DATA} HAVING count(DISTINCT source_file) > 1
+"""
+
+_OTHERS = [c for c in layout.DATA_COLUMNS if c != "txn_id"]
+
+# Transaction ids with conflicting data tuples and the columns that differ.
+DQ_TXN_ID_CONFLICTS_SQL = f"""
+WITH t AS (SELECT {_DATA}, count(*) AS n FROM card_txn GROUP BY {_DATA}),
+g AS (SELECT txn_id, count(*) AS versions, sum(n) AS rows,
+             {", ".join(f"(count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*))) AS d_{c}" for c in _OTHERS)}
+      FROM t GROUP BY txn_id HAVING count(*) > 1)
+SELECT txn_id, CAST(versions AS BIGINT) AS versions, CAST(rows AS BIGINT) AS rows,
+       list_filter([{", ".join(f"CASE WHEN d_{c} THEN '{c}' END" for c in _OTHERS)}], lambda x: x IS NOT NULL)
+         AS differing_columns
+FROM g
+"""
+
+# Per landing file: rows landed more than six hours after their event time.
+DQ_LATE_ARRIVALS_SQL = f"""
+WITH d AS (SELECT source_file, Time,
+                  CASE WHEN Time IS NOT NULL AND NOT isnan(Time)
+                       THEN epoch(ingestion_timestamp) - ({layout.CAPTURE_START_EPOCH_SECONDS} + Time) END AS delay
+           FROM card_txn)
+SELECT source_file, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE delay > 21600) AS BIGINT) AS late_rows,
+       max(delay) / 3600.0 AS max_delay_hours
+FROM d GROUP BY source_file
+"""
+
+# Customer ids with transactions but no account.
+DQ_ORPHAN_CUSTOMERS_SQL = """
+SELECT customer_id, CAST(count(*) AS BIGINT) AS rows FROM card_txn
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM card_accounts WHERE customer_id IS NOT NULL)
+GROUP BY customer_id
+"""
+
+
+def _fraud_anomalies_sql() -> str:
+    return f"""
+    WITH c AS ({CLEAN_ROWS_SQL}),
+    p AS (SELECT sum(Class) / count(*) AS p FROM c),
+    h AS (SELECT CAST(trunc(Time / 3600) AS INTEGER) AS hour, count(*) AS n, CAST(sum(Class) AS BIGINT) AS f
+          FROM c GROUP BY 1),
+    z AS (SELECT hour, n, f, n * p AS e, (f - n * p) / sqrt(n * p * (1 - p)) AS z FROM h, p WHERE p > 0 AND p < 1)
+    SELECT hour, n AS total_transactions, f AS total_frauds, e AS expected_frauds, z AS z_score
+    FROM z WHERE abs(z) > 3.0 ORDER BY hour
+    """
+
+
+# Hours whose fraud count departs from the overall rate by more than three sigmas.
+DQ_FRAUD_ANOMALIES_SQL = _fraud_anomalies_sql()
