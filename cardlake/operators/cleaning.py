@@ -142,10 +142,16 @@ def normalize_amount(clean: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) over a view named card_txn, used to test these operators.
 
 
+def sql_is_nan(c: str) -> str:
+    """NaN test in the reference SQL. It compares the text form, which DuckDB evaluates
+    correctly inside filtered Parquet scans, where its isnan() can miss a NaN."""
+    return f"(CAST({c} AS VARCHAR) IN ('nan', '-nan'))"
+
+
 def _clean_rows_sql() -> str:
     checks = []
     for c in layout.DATA_COLUMNS:
-        checks.append(f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in layout.DOUBLE_COLUMNS else ""))
+        checks.append(f"{c} IS NOT NULL" + (f" AND NOT {sql_is_nan(c)}" if c in layout.DOUBLE_COLUMNS else ""))
     typed = ", ".join("CAST(trunc(Time) AS INTEGER) AS Time" if c == "Time" else c for c in layout.DATA_COLUMNS)
     return (
         f"SELECT {typed} FROM (SELECT DISTINCT {', '.join(layout.DATA_COLUMNS)} FROM card_txn "

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardlake import layout
 from cardlake.functions import columns as C
 from cardlake.functions import measures as M
-from cardlake.operators.cleaning import CLEAN_ROWS_SQL
+from cardlake.operators.cleaning import CLEAN_ROWS_SQL, sql_is_nan
 
 
 def describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -248,7 +248,7 @@ _CASTS = {c: f"CAST({c} AS DOUBLE)" for c in layout.DATA_COLUMNS}
 # count, mean, stddev, min and max per numeric data column; deviations around a shift near the mean.
 PROFILE_DESCRIBE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, avg({_CASTS[c]}) AS mean, "
-    f"stddev_samp({_CASTS[c]} - (SELECT coalesce(round(avg({c})), 0) FROM card_txn WHERE NOT isnan({_CASTS[c]}))) AS stddev, "
+    f"stddev_samp({_CASTS[c]} - (SELECT coalesce(round(avg({c})), 0) FROM card_txn WHERE NOT {sql_is_nan(c)})) AS stddev, "
     f"min({_CASTS[c]}) AS min, max({_CASTS[c]}) AS max FROM card_txn"
     for c in layout.DATA_COLUMNS
 )
@@ -286,15 +286,15 @@ FROM card_txn GROUP BY 1 ORDER BY 1
 """
 
 # Rate measures per elapsed hour on raw rows.
-PROFILE_HOURLY_RATES_SQL = """
+PROFILE_HOURLY_RATES_SQL = f"""
 SELECT CAST(trunc(Time / 3600) AS INTEGER) AS hour, count(*) AS total_transactions,
        CAST(coalesce(sum(Class), 0) AS BIGINT) AS total_frauds, coalesce(sum(Class), 0) / count(*) AS fraud_rate
-FROM card_txn WHERE Time IS NULL OR NOT isnan(Time) GROUP BY 1 ORDER BY 1
+FROM card_txn WHERE Time IS NULL OR NOT {sql_is_nan("Time")} GROUP BY 1 ORDER BY 1
 """
 
 
 def _corr_sql(f: str) -> str:
-    ok = f"{f} IS NOT NULL AND NOT isnan({f}) AND Class IS NOT NULL"
+    ok = f"{f} IS NOT NULL AND NOT {sql_is_nan(f)} AND Class IS NOT NULL"
     y, x = "CAST(Class AS DOUBLE)", f"CAST({f} AS DOUBLE)"
     sxx = f"regr_sxx({y}, {x}) FILTER (WHERE {ok})"
     syy = f"regr_syy({y}, {x}) FILTER (WHERE {ok})"

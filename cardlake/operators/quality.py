@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from cardlake import layout
 from cardlake.functions import columns as C
 from cardlake.functions.quantiles import approx_quantiles, exact_quantiles
-from cardlake.operators.cleaning import CLEAN_ROWS_SQL
+from cardlake.operators.cleaning import CLEAN_ROWS_SQL, sql_is_nan
 
 # Largest rule table evaluated as one aggregate; the table is configuration, not data.
 MAX_RULES = 10_000
@@ -387,7 +387,7 @@ _DATA = ", ".join(layout.DATA_COLUMNS)
 
 
 def _missing_sql(c: str) -> str:
-    return f"({c} IS NULL OR isnan({c}))" if c in layout.DOUBLE_COLUMNS else f"{c} IS NULL"
+    return f"({c} IS NULL OR {sql_is_nan(c)})" if c in layout.DOUBLE_COLUMNS else f"{c} IS NULL"
 
 
 _INCOMPLETE_SQL = " OR ".join(_missing_sql(c) for c in layout.DATA_COLUMNS)
@@ -402,8 +402,8 @@ DQ_NULL_REPORT_SQL = " UNION ALL ".join(
 # NULL, NaN and infinity counts per double column.
 DQ_NONFINITE_REPORT_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count(*) - count({c}) AS BIGINT) AS null_count, "
-    f"CAST(count(*) FILTER (WHERE isnan({c})) AS BIGINT) AS nan_count, "
-    f"CAST(count(*) FILTER (WHERE isinf({c})) AS BIGINT) AS inf_count FROM card_txn"
+    f"CAST(count(*) FILTER (WHERE {sql_is_nan(c)}) AS BIGINT) AS nan_count, "
+    f"CAST(count(*) FILTER (WHERE CAST({c} AS VARCHAR) IN ('inf', '-inf')) AS BIGINT) AS inf_count FROM card_txn"
     for c in layout.DOUBLE_COLUMNS
 )
 
@@ -439,8 +439,8 @@ DQ_NONPOSITIVE_AMOUNT_SQL = (
 )
 
 # Amounts outside the exact 1st and 99th percentiles, with the bounds.
-DQ_OUTLIER_REPORT_EXACT_SQL = """
-WITH a AS (SELECT Amount FROM card_txn WHERE Amount IS NOT NULL AND NOT isnan(Amount)),
+DQ_OUTLIER_REPORT_EXACT_SQL = f"""
+WITH a AS (SELECT Amount FROM card_txn WHERE Amount IS NOT NULL AND NOT {sql_is_nan("Amount")}),
 r AS (SELECT Amount, row_number() OVER (ORDER BY Amount) AS rn, count(*) OVER () AS n FROM a),
 b AS (SELECT min(Amount) FILTER (WHERE rn >= ceil(CAST(n AS DECIMAL(38,0)) * 0.01)) AS lower_bound,
              min(Amount) FILTER (WHERE rn >= ceil(CAST(n AS DECIMAL(38,0)) * 0.99)) AS upper_bound FROM r)
@@ -486,7 +486,7 @@ FROM g
 # Per landing file: rows landed more than six hours after their event time.
 DQ_LATE_ARRIVALS_SQL = f"""
 WITH d AS (SELECT source_file, Time,
-                  CASE WHEN Time IS NOT NULL AND NOT isnan(Time)
+                  CASE WHEN Time IS NOT NULL AND NOT {sql_is_nan("Time")}
                        THEN epoch(ingestion_timestamp) - ({layout.CAPTURE_START_EPOCH_SECONDS} + Time) END AS delay
            FROM card_txn)
 SELECT source_file, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE delay > 21600) AS BIGINT) AS late_rows,

@@ -327,3 +327,55 @@ def run_gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.full_refresh(S.txn_csv_lines(spark, source_dir), S.lake_dir(spark, source_dir, "full_refresh"))
+
+
+# Incremental loads ------------------------------------------------------------------------
+
+
+def run_bronze_append_files(spark: SparkSession, source_dir: str, runs: int = 3) -> DataFrame:
+    """Export files arrive over ``runs`` runs in file-name order; each run appends only the
+    files it has not seen, and a final run over every file appends nothing new."""
+    from pyspark.sql import functions as F
+
+    from cardlake.plans import incremental
+
+    lines = S.txn_csv_lines(spark, source_dir)
+    state = S.lake_dir(spark, source_dir, "bronze_append_files", fresh=True)
+    arrivals = incremental.arrival_runs(lines, runs)
+    for k in range(1, runs + 1):
+        visible = lines.join(arrivals.where(F.col("arrival_run") <= k), "file_name", "left_semi")
+        incremental.append_new_files(visible, state, f"run-{k}")
+    return incremental.append_new_files(lines, state, f"run-{runs + 1}")
+
+
+def run_silver_append_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge card_txn's landing files into silver batch by batch, in ingestion order."""
+    from cardlake.plans import incremental
+
+    state = S.lake_dir(spark, source_dir, "silver_append_merge", fresh=True)
+    incremental.merge_landed(S.card_txn(spark, source_dir), state)
+    return incremental.read_silver(spark, state)
+
+
+def run_fraud_hourly_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the hourly fraud table current while merging landing batches into silver."""
+    from cardlake.plans import incremental
+
+    state = S.lake_dir(spark, source_dir, "fraud_hourly_merge", fresh=True)
+    hourly = f"{state}/fraud_hourly"
+    incremental.merge_landed(S.card_txn(spark, source_dir), state, hourly_dir=hourly)
+    return incremental.read_hourly(spark, hourly)
+
+
+def run_account_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert the account feed in two batches, newest versions first, into the current table."""
+    from pyspark.sql import functions as F
+
+    from cardlake import layout
+    from cardlake.plans import incremental
+
+    feed = S.card_accounts(spark, source_dir)
+    state = S.lake_dir(spark, source_dir, "account_current", fresh=True)
+    start = F.timestamp_seconds(F.lit(layout.CAPTURE_START_EPOCH_SECONDS))
+    incremental.upsert_accounts(feed.where(F.col("updated_at") >= start), state, "feed-recent")
+    return incremental.upsert_accounts(feed.where(~(F.col("updated_at") >= start)), state, "feed-earlier")

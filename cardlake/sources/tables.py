@@ -11,6 +11,7 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -35,12 +36,16 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[key]
 
 
-def lake_dir(spark: SparkSession, source_dir: str, job: str) -> str:
-    """A stable per-source, per-job output folder, so a rerun replaces the same tables."""
+def lake_dir(spark: SparkSession, source_dir: str, job: str, fresh: bool = False) -> str:
+    """A stable per-source, per-job output folder, so a rerun replaces the same tables.
+
+    ``fresh`` adds a folder unique to this call, for replays that build state from nothing.
+    """
     base = os.path.basename(source_dir.rstrip("/")) or "source"
     slug = re.sub(r"[^A-Za-z0-9_.-]", "_", base)
     digest = hashlib.sha1(source_dir.encode()).hexdigest()[:10]
-    return f"{shared_root(spark)}/cardlake-lake/{slug}-{digest}/{job}"
+    path = f"{shared_root(spark)}/cardlake-lake/{slug}-{digest}/{job}"
+    return f"{path}/replay-{uuid.uuid4().hex}" if fresh else path
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
