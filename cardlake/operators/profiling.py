@@ -19,70 +19,65 @@ def describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """count, mean, stddev (sample), min and max per numeric column, all doubles but count.
 
     NULLs are skipped; NaN orders above every number, so it shows in mean, stddev and max.
-    Integer columns are summed exactly as decimals. The deviation is computed in a second
-    aggregate around a per-column shift near the mean (a broadcast one-row table), which
-    keeps the variance accurate for large-magnitude keys such as ids.
+    Works on the long (row, column) form grouped by column. Integer columns are summed
+    exactly as decimals; the deviation is a second pass around a per-column shift near the
+    mean (one row per column, broadcast), which keeps it accurate for large ids.
     """
     columns = columns or layout.DATA_COLUMNS
     dtypes = dict(df.dtypes)
-    integral = {c for c in columns if dtypes[c] in ("bigint", "int", "smallint", "tinyint")}
-    first = []
-    for c in columns:
-        x = F.col(c)
-        total = F.sum(x.cast("decimal(38,0)")) if c in integral else F.sum(x.cast("double"))
-        first += [
-            F.count(x).alias(f"{c}__n"),
-            total.alias(f"{c}__sum"),
-            F.min(x.cast("double")).alias(f"{c}__min"),
-            F.max(x.cast("double")).alias(f"{c}__max"),
-        ]
-    sums = df.agg(*first)
-    means = sums.select(
-        "*",
-        *[
-            F.try_divide(F.col(f"{c}__sum").cast("double"), F.col(f"{c}__n")).alias(f"{c}__mean")
-            for c in columns
-        ],
+    integral = [c for c in columns if dtypes[c] in ("bigint", "int", "smallint", "tinyint")]
+    items = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.lit(i).alias("position"),
+            F.col(c).cast("double").alias("x"),
+            (F.col(c).cast("decimal(38,0)") if c in integral else F.lit(None).cast("decimal(38,0)")).alias("xi"),
+        )
+        for i, c in enumerate(columns)
+    ]
+    values = df.select(*columns).select(F.inline(F.array(*items))).where(F.col("x").isNotNull())
+    first = values.groupBy("column_name", "position").agg(
+        F.count(F.lit(1)).cast("bigint").alias("count"),
+        F.sum("xi").alias("_isum"),
+        F.avg("x").alias("_avg"),
+        F.min("x").alias("min"),
+        F.max("x").alias("max"),
     )
-    shifts = means.select(
-        "*",
-        *[
-            (
-                F.round(F.col(f"{c}__mean")).cast("decimal(38,0)")
-                if c in integral
-                else F.when(F.isnan(F.col(f"{c}__mean")), F.lit(0.0)).otherwise(F.col(f"{c}__mean"))
-            ).alias(f"{c}__shift")
-            for c in columns
-        ],
+    exact_mean = F.col("_isum").cast("double") / F.col("count")
+    stats = first.select(
+        "column_name",
+        "position",
+        "count",
+        F.when(F.col("_isum").isNotNull(), exact_mean).otherwise(F.col("_avg")).alias("mean"),
+        "min",
+        "max",
     )
-    centred = df.select(*columns).crossJoin(F.broadcast(shifts.select(*[f"{c}__shift" for c in columns])))
-    spread = centred.agg(
-        *[
-            F.stddev_samp(
-                ((F.col(c).cast("decimal(38,0)") - F.col(f"{c}__shift")).cast("double"))
-                if c in integral
-                else (F.col(c) - F.coalesce(F.col(f"{c}__shift"), F.lit(0.0)))
-            ).alias(f"{c}__sd")
-            for c in columns
-        ]
+    shift = F.when(F.isnan("mean"), F.lit(0.0)).otherwise(
+        F.when(F.col("column_name").isin(*integral), F.round("mean")).otherwise(F.col("mean"))
     )
-    stats = means.crossJoin(spread)
-    return stats.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col(f"{c}__n").cast("bigint").alias("count"),
-                        F.col(f"{c}__mean").alias("mean"),
-                        F.col(f"{c}__sd").alias("stddev"),
-                        F.col(f"{c}__min").alias("min"),
-                        F.col(f"{c}__max").alias("max"),
-                    )
-                    for c in columns
-                ]
-            )
+    shifts = stats.select("column_name", shift.alias("_shift"))
+    spread = (
+        values.join(F.broadcast(shifts), "column_name")
+        .groupBy("column_name")
+        .agg(F.stddev_samp(F.col("x") - F.col("_shift")).alias("stddev"))
+    )
+    grid = df.sparkSession.createDataFrame(
+        [(c, i) for i, c in enumerate(columns)], "column_name string, position int"
+    )
+    return (
+        grid.join(stats, ["column_name", "position"], "left")
+        .join(spread, "column_name", "left")
+        .select(
+            "column_name",
+            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+            "mean",
+            "stddev",
+            "min",
+            "max",
+            "position",
         )
+        .orderBy("position")
+        .drop("position")
     )
 
 
@@ -136,43 +131,47 @@ def hourly_rates(df: DataFrame) -> DataFrame:
     )
 
 
+def feature_pairs(df: DataFrame, features: list[str], target: str | None = None) -> DataFrame:
+    """Long form: one row per (input row, feature) with the feature's position, value ``x``
+    and, when given, the target value ``y``. Aggregating this per feature keeps generated
+    code small however many features there are."""
+    items = []
+    for i, f in enumerate(features, start=1):
+        fields = [F.lit(f).alias("feature"), F.lit(i).alias("position"), F.col(f).cast("double").alias("x")]
+        if target is not None:
+            fields.append(F.col(target).cast("double").alias("y"))
+        items.append(F.struct(*fields))
+    keep = list(dict.fromkeys([*features, *([target] if target else [])]))
+    return df.select(*keep).select(F.inline(F.array(*items)))
+
+
 def feature_correlations(df: DataFrame, features: list[str] | None = None, target: str = "Class") -> DataFrame:
     """Pearson correlation of each feature with the label over pairs with no NULL or NaN.
 
-    One aggregate computes every correlation. A constant side or fewer than two pairs
-    gives NULL (co-moment ratio with a zero denominator).
+    Two passes over the long (row, feature) form: per-feature pair counts and means, then
+    sums of centred products with the means joined from a table of one row per feature.
+    Centring keeps the sums accurate. A constant side or fewer than two pairs gives NULL.
     """
     features = features or layout.PROFILE_FEATURES
-    y = F.col(target).cast("double")
-    aggs = []
-    for f in features:
-        x = F.col(f).cast("double")
-        ok = x.isNotNull() & ~F.isnan(x) & y.isNotNull() & ~F.isnan(y)
-        xs, ys = F.when(ok, x), F.when(ok, y)
-        aggs += [
-            F.regr_sxy(ys, xs).alias(f"{f}__sxy"),
-            F.regr_sxx(ys, xs).alias(f"{f}__sxx"),
-            F.regr_syy(ys, xs).alias(f"{f}__syy"),
-        ]
-    moments = df.agg(*aggs)
-
-    def corr(f: str):
-        denom = F.sqrt(F.col(f"{f}__sxx") * F.col(f"{f}__syy"))
-        return F.when(denom > 0, F.col(f"{f}__sxy") / denom)
-
-    return moments.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f).alias("feature"),
-                        F.lit(i).alias("position"),
-                        corr(f).alias("correlation"),
-                    )
-                    for i, f in enumerate(features, start=1)
-                ]
-            )
-        )
+    x, y = F.col("x"), F.col("y")
+    pairs = feature_pairs(df, features, target).where(x.isNotNull() & ~F.isnan(x) & y.isNotNull() & ~F.isnan(y))
+    means = pairs.groupBy("feature", "position").agg(
+        F.avg("x").alias("mx"), F.avg("y").alias("my")
+    )
+    centred = pairs.join(F.broadcast(means), ["feature", "position"])
+    dx, dy = x - F.col("mx"), y - F.col("my")
+    moments = centred.groupBy("feature", "position").agg(
+        F.sum(dx * dy).alias("sxy"), F.sum(dx * dx).alias("sxx"), F.sum(dy * dy).alias("syy")
+    )
+    denom = F.sqrt(F.col("sxx") * F.col("syy"))
+    corr = F.when(denom > 0, F.col("sxy") / denom)
+    grid = df.sparkSession.createDataFrame(
+        [(f, i) for i, f in enumerate(features, start=1)], "feature string, position int"
+    )
+    return (
+        grid.join(moments, ["feature", "position"], "left")
+        .select("feature", "position", corr.alias("correlation"))
+        .orderBy("position")
     )
 
 
