@@ -19,7 +19,7 @@ def _range_count(df: DataFrame, requested: int | None) -> int:
     if requested:
         return requested
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(2, min(parts, 512))
+    return max(2, min(parts, 4096))
 
 
 def ordered_prefix(

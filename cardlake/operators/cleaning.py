@@ -48,8 +48,12 @@ def typed_rows(df: DataFrame) -> DataFrame:
 
 
 def clean_rows(txn: DataFrame) -> DataFrame:
-    """The clean rows C: steps 1-4 of the silver job over landed transactions."""
-    return typed_rows(valid_rows(distinct_records(complete_rows(data_columns(txn)))))
+    """The clean rows C: steps 1-4 of the silver job over landed transactions.
+
+    Validity depends only on the record, so it is applied before deduplication, on the
+    landed columns, where the Parquet scan can use it; the result is the same rows.
+    """
+    return typed_rows(distinct_records(valid_rows(complete_rows(data_columns(txn)))))
 
 
 def amount_bounds(df: DataFrame, accuracy: int) -> DataFrame:

@@ -327,3 +327,8 @@ def _feature_stats_sql() -> str:
 
 # Mean and spread of each feature per label over clean rows.
 FEATURE_STATS_BY_CLASS_SQL = _feature_stats_sql()
+
+
+def preview_rows(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
+    """The first ``n`` rows in a total order (a distributed top-k, not an arbitrary sample)."""
+    return df.orderBy(*order_by).limit(n)

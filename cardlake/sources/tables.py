@@ -98,3 +98,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 def write_json(df: DataFrame, path: str) -> None:
     """Replace the JSON-lines table at ``path``."""
     df.write.mode("overwrite").json(path)
+
+
+def add_lineage(df: DataFrame, source_file=None, ingestion_ts=None) -> DataFrame:
+    """Append ``source_file`` (by default the file each row was read from) and one
+    ``ingestion_timestamp`` for the whole load."""
+    from pyspark.sql import functions as F
+
+    source = source_file if source_file is not None else F.col("_metadata.file_path")
+    ts = ingestion_ts if ingestion_ts is not None else F.current_timestamp()
+    return df.select("*", source.alias("source_file"), ts.alias("ingestion_timestamp"))
+
+
+def read_export_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Load CSV export files with a header into the bronze layout, with load lineage.
+
+    The declared schema binds columns by header name and rejects a mismatching header,
+    instead of silently binding by position.
+    """
+    return add_lineage(read_csv(spark, path, schema))
