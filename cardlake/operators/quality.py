@@ -516,3 +516,85 @@ def _fraud_anomalies_sql() -> str:
 
 # Hours whose fraud count departs from the overall rate by more than three sigmas.
 DQ_FRAUD_ANOMALIES_SQL = _fraud_anomalies_sql()
+
+
+def _business_rules_sql() -> str:
+    numeric = layout.DATA_COLUMNS
+    known = [*layout.DATA_COLUMNS, *layout.LINEAGE_COLUMNS]
+    value = " ".join(f"WHEN '{c}' THEN CAST(t.{c} AS DOUBLE)" for c in numeric)
+    is_null = " ".join(f"WHEN '{c}' THEN t.{c} IS NULL" for c in known)
+    floats = ", ".join(f"'{c}'" for c in layout.DOUBLE_COLUMNS)
+    names = ", ".join(f"'{c}'" for c in known)
+    return f"""
+    WITH r AS (SELECT * FROM quality_rules WHERE active),
+    v AS (
+      SELECT r.rule_id, r.rule_kind, r.min_value, r.max_value, r.min_inclusive, r.max_inclusive,
+             r.allowed_values, r.column_name IN ({floats}) AS is_float,
+             CASE r.column_name {value} END AS x,
+             CASE r.column_name {is_null} END AS x_null
+      FROM r CROSS JOIN card_txn AS t WHERE r.column_name IN ({names})
+    ),
+    f AS (
+      SELECT *, CAST(x AS VARCHAR) IN ('nan', '-nan') AS x_nan, CAST(x AS VARCHAR) IN ('inf', '-inf') AS x_inf FROM v
+    ),
+    c AS (
+      SELECT rule_id, count(*) FILTER (WHERE CASE rule_kind
+          WHEN 'range' THEN NOT x_nan AND (
+               (min_value IS NOT NULL AND (x < min_value OR (x = min_value AND NOT coalesce(min_inclusive, true))))
+            OR (max_value IS NOT NULL AND (x > max_value OR (x = max_value AND NOT coalesce(max_inclusive, true)))))
+          WHEN 'in_set' THEN NOT x_nan AND NOT list_contains(list_transform(allowed_values, lambda a: CAST(a AS DOUBLE)), x)
+          WHEN 'not_null' THEN x_null
+          WHEN 'finite' THEN is_float AND (x_nan OR x_inf)
+        END) AS violations
+      FROM f GROUP BY rule_id
+    ),
+    n AS (SELECT count(*) AS total FROM card_txn)
+    SELECT r.rule_id, r.rule_name, r.severity, CAST(c.violations AS BIGINT) AS violations,
+           CASE WHEN n.total > 0 THEN c.violations / n.total END AS violation_rate
+    FROM r CROSS JOIN n LEFT JOIN c ON r.rule_id = c.rule_id
+    """
+
+
+# Violations and rate of each active rule, evaluated from the rule table.
+DQ_BUSINESS_RULES_SQL = _business_rules_sql()
+
+_DUCK_TO_SPARK_TYPE_SQL = """CASE data_type WHEN 'DOUBLE' THEN 'DoubleType()' WHEN 'INTEGER' THEN 'IntegerType()'
+  WHEN 'BIGINT' THEN 'LongType()' WHEN 'VARCHAR' THEN 'StringType()' WHEN 'FLOAT' THEN 'FloatType()'
+  WHEN 'BOOLEAN' THEN 'BooleanType()' WHEN 'DATE' THEN 'DateType()' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'TimestampType()'
+  ELSE data_type END"""
+
+
+def _schema_report_sql() -> str:
+    expected = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, '{repr(t)}' AS expected_type, {i} AS pos"
+        for i, (c, t) in enumerate(layout.EXPECTED_SILVER_TYPES.items())
+    )
+    return f"""
+    WITH e AS ({expected}),
+    a AS (SELECT column_name, {_DUCK_TO_SPARK_TYPE_SQL} AS actual_type
+          FROM information_schema.columns WHERE table_name = 'card_txn')
+    SELECT e.column_name, e.expected_type, coalesce(a.actual_type, 'MISSING') AS actual_type,
+           CASE WHEN a.actual_type = e.expected_type THEN 'OK' ELSE 'MISMATCH' END AS status
+    FROM e LEFT JOIN a ON e.column_name = a.column_name ORDER BY e.pos
+    """
+
+
+# Landed column types against the silver types.
+DQ_SCHEMA_REPORT_SQL = _schema_report_sql()
+
+# Every check on the landed transactions with pass, fail or unknown.
+DQ_SUMMARY_SQL = f"""
+WITH s AS (
+  SELECT 'null' AS "check", column_name AS subject, null_count AS violations FROM ({DQ_NULL_REPORT_SQL})
+  UNION ALL SELECT 'duplicate', 'rows', value FROM ({DQ_DUPLICATE_SUMMARY_SQL}) WHERE metric = 'duplicate_rows'
+  UNION ALL SELECT 'range', issue, count FROM ({DQ_RANGE_REPORT_SQL})
+  UNION ALL SELECT 'invalid_class', 'Class', count FROM ({DQ_INVALID_CLASS_SQL})
+  UNION ALL SELECT 'nonpositive_amount', 'Amount', count FROM ({DQ_NONPOSITIVE_AMOUNT_SQL})
+  UNION ALL SELECT 'schema', column_name, CAST(CASE WHEN status = 'MISMATCH' THEN 1 ELSE 0 END AS BIGINT)
+            FROM ({DQ_SCHEMA_REPORT_SQL})
+  UNION ALL SELECT 'business_rule', rule_name, violations FROM ({DQ_BUSINESS_RULES_SQL})
+)
+SELECT "check", subject, CAST(violations AS BIGINT) AS violations,
+       CASE WHEN violations IS NULL THEN 'unknown' WHEN violations > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM s
+"""
