@@ -322,7 +322,7 @@ def run_dq_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     out = S.lake_dir(spark, source_dir, "gold_publish")
-    return jobs.gold_publish(_clean(spark, source_dir), out)
+    return jobs.gold_publish(_clean(spark, source_dir), out, stage_dir=f"{out}/_clean_rows")
 
 
 def run_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
