@@ -66,7 +66,7 @@ SECONDS_PER_DAY = 86400
 # Event time is elapsed seconds since the capture start, 2026-03-02 00:00:00 UTC.
 CAPTURE_START_EPOCH_SECONDS = calendar.timegm((2026, 3, 2, 0, 0, 0))
 
-# Percentile accuracy of the reference cleaning job: 1% rank error.
+# Percentile accuracy the silver cleaning job trims with: 1% rank error.
 COARSE_ACCURACY = 100
 # Fine accuracy: rank error well inside n/10000.
 FINE_ACCURACY = 20000

@@ -92,13 +92,13 @@ _VERSION_ORDER_SQL = """updated_at DESC,
   account_ref DESC NULLS LAST, segment DESC NULLS LAST, home_country DESC NULLS LAST,
   credit_limit DESC NULLS LAST, opened_on DESC NULLS LAST"""
 
-# One current row per customer with its number of distinct versions.
+# One current row per customer with its number of distinct versions (instants as UTC timestamps).
 ACCOUNT_CURRENT_SQL = f"""
 WITH v AS (SELECT DISTINCT {", ".join(ACCOUNT_COLUMNS)} FROM card_accounts),
 r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {_VERSION_ORDER_SQL}) AS rn,
              count(*) OVER (PARTITION BY customer_id) AS versions FROM v)
 SELECT customer_id, account_ref, lower(trim(segment)) AS segment, upper(home_country) AS home_country, opened_on,
-       credit_limit, status, updated_at, CAST(versions AS BIGINT) AS versions
+       credit_limit, status, timezone('UTC', updated_at) AS updated_at, CAST(versions AS BIGINT) AS versions
 FROM r WHERE rn = 1
 """
 
@@ -108,7 +108,8 @@ WITH v AS (SELECT DISTINCT {", ".join(ACCOUNT_COLUMNS)} FROM card_accounts),
 r AS (SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY {_VERSION_ORDER_SQL}) AS rn FROM v),
 k AS (SELECT * FROM r WHERE rn = 1)
 SELECT customer_id, lower(trim(segment)) AS segment, upper(home_country) AS home_country, credit_limit, status,
-       updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to,
+       timezone('UTC', updated_at) AS valid_from,
+       timezone('UTC', lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at)) AS valid_to,
        lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) IS NULL AS is_current
 FROM k
 """

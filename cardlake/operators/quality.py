@@ -455,7 +455,7 @@ DQ_BY_SOURCE_FILE_SQL = f"""
 WITH t AS (SELECT source_file, {_DATA}, count(*) AS n, min(ingestion_timestamp) AS ts,
                   bool_or({_INCOMPLETE_SQL}) AS incomplete
            FROM card_txn GROUP BY source_file, {_DATA})
-SELECT source_file, min(ts) AS ingestion_timestamp, CAST(sum(n) AS BIGINT) AS rows,
+SELECT source_file, timezone('UTC', min(ts)) AS ingestion_timestamp, CAST(sum(n) AS BIGINT) AS rows,
        CAST(coalesce(sum(n) FILTER (WHERE incomplete), 0) AS BIGINT) AS incomplete_rows,
        CAST(coalesce(sum(n) FILTER (WHERE NOT incomplete AND NOT {_VALID_SQL}), 0) AS BIGINT) AS invalid_rows,
        CAST(sum(n) - count(*) AS BIGINT) AS duplicate_rows
