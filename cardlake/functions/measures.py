@@ -15,11 +15,12 @@ def _is_legit() -> Column:
 
 
 def rate_measures() -> list[Column]:
-    """Rows, label sum and their ratio."""
+    """Rows, label sum (NULL labels add nothing) and their ratio; NULL ratio with no rows."""
+    frauds = F.coalesce(F.sum("Class"), F.lit(0))
     return [
         F.count(F.lit(1)).alias("total_transactions"),
-        F.coalesce(F.sum("Class"), F.lit(0)).cast("bigint").alias("total_frauds"),
-        F.try_divide(F.sum("Class").cast("double"), F.count(F.lit(1))).alias("fraud_rate"),
+        frauds.cast("bigint").alias("total_frauds"),
+        F.try_divide(frauds.cast("double"), F.count(F.lit(1))).alias("fraud_rate"),
     ]
 
 

@@ -171,3 +171,10 @@ def test_business_rules(spark):
     assert out[6]["violations"] is None and out[6]["violation_rate"] is None
     assert out[8]["violations"] == 3
     assert math.isclose(out[1]["violation_rate"], 1 / 16)
+
+
+def test_band_of_only_null_labels_has_zero_rate(spark):
+    df = txn(spark, [(1, 1, 1.0, 0.1, 5000.0, None), (2, 1, 2.0, 0.1, 5.0, 1)])
+    bands = {r["amount_bucket"]: r for r in profiling.bucket_rates(df).collect()}
+    assert (bands["1000+"]["total_frauds"], bands["1000+"]["fraud_rate"]) == (0, 0.0)
+    assert bands["0-10"]["fraud_rate"] == 1.0
