@@ -64,6 +64,13 @@ def ordered_prefix(
     )
 
 
+def _reliable_checkpoint(df: DataFrame) -> DataFrame:
+    from cardlake.sources.tables import shared_root
+
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def target_rank(total: Column, p: float) -> Column:
     """ceil(p * n) computed in exact decimal arithmetic, at least 1."""
     exact = F.ceil(total.cast("decimal(38,0)") * F.lit(Decimal(repr(p))))
@@ -85,6 +92,9 @@ def exact_quantiles(
     by = list(by)
     v = F.col(value_col)
     counted = df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("_w"))
+    # The value counts feed three steps (cut points, range totals, running counts); a
+    # reliable checkpoint computes them once and cuts the lineage back to the source.
+    counted = _reliable_checkpoint(counted)
     pref = ordered_prefix(counted, value_col, ["_w"], by, ranges)
     return pref.groupBy(*by).agg(
         *[F.min(F.when(F.col("_cum__w") >= target_rank(F.col("_tot__w"), p), v)).alias(name) for name, p in probs]

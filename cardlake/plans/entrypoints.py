@@ -20,6 +20,12 @@ def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.clean_rows(S.card_txn(spark, source_dir))
 
 
+def _clean_staged(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
+    """Clean rows written once under the job's lake folder, for reports that use them more
+    than once (bounds and rows, statistics and rows), so the cleaning shuffle runs once."""
+    return S.write_parquet(_clean(spark, source_dir), f"{S.lake_dir(spark, source_dir, job)}/_clean_rows")
+
+
 def _gold(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
     return S.write_parquet(df, f"{S.lake_dir(spark, source_dir, 'gold')}/{name}")
 
@@ -52,11 +58,11 @@ def run_amount_dist_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_amount_dist_exact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.amount_dist_exact(_clean(spark, source_dir))
+    return marts.amount_dist_exact(_clean_staged(spark, source_dir, "amount_dist_exact"))
 
 
 def run_amount_dist_by_class_exact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.amount_dist_by_class_exact(_clean(spark, source_dir))
+    return marts.amount_dist_by_class_exact(_clean_staged(spark, source_dir, "amount_dist_by_class_exact"))
 
 
 def run_fraud_hour_bucket_cube(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,15 +118,15 @@ def run_quantile_bounds_exact(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_trim_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.trim_outliers(_clean(spark, source_dir))
+    return cleaning.trim_outliers(_clean_staged(spark, source_dir, "trim_outliers"))
 
 
 def run_trim_outliers_exact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.trim_outliers_exact(_clean(spark, source_dir))
+    return cleaning.trim_outliers_exact(_clean_staged(spark, source_dir, "trim_outliers_exact"))
 
 
 def run_normalize_amount(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.normalize_amount(_clean(spark, source_dir))
+    return cleaning.normalize_amount(_clean_staged(spark, source_dir, "normalize_amount"))
 
 
 def run_cleaning_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -179,7 +185,7 @@ def run_dq_business_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_dq_fraud_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.fraud_anomalies(_clean(spark, source_dir))
+    return quality.fraud_anomalies(_clean_staged(spark, source_dir, "dq_fraud_anomalies"))
 
 
 def run_dq_summary(spark: SparkSession, source_dir: str) -> DataFrame:
