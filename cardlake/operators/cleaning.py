@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardlake import layout
 from cardlake.functions import columns as C
 from cardlake.functions.quantiles import approx_quantiles, exact_quantiles
+from cardlake.sources.tables import write_parquet
 
 BOUNDS = [("lower_bound", 0.01), ("upper_bound", 0.99)]
 
@@ -93,8 +94,14 @@ def silver_rows(txn: DataFrame, accuracy: int = layout.COARSE_ACCURACY) -> DataF
     return trimmed.withColumn("processing_timestamp", F.current_timestamp())
 
 
-def cleaning_funnel(txn: DataFrame, accuracy: int = layout.COARSE_ACCURACY) -> DataFrame:
-    """Row counts after each silver step, computed in three aggregates over one deduplication."""
+def cleaning_funnel(
+    txn: DataFrame, accuracy: int = layout.COARSE_ACCURACY, stage_dir: str | None = None
+) -> DataFrame:
+    """Row counts after each silver step, computed in three aggregates over one deduplication.
+
+    The deduplicated rows feed two aggregates; with ``stage_dir`` they are written there once
+    instead of being recomputed for each.
+    """
     data = data_columns(txn)
     dtypes = dict(data.dtypes)
     landed = data.agg(
@@ -102,6 +109,8 @@ def cleaning_funnel(txn: DataFrame, accuracy: int = layout.COARSE_ACCURACY) -> D
         F.count_if(C.is_complete(layout.DATA_COLUMNS, dtypes)).alias("complete"),
     )
     distinct = distinct_records(complete_rows(data))
+    if stage_dir is not None:
+        distinct = write_parquet(distinct, stage_dir)
     after_distinct = distinct.agg(
         F.count(F.lit(1)).alias("distinct"),
         F.count_if(C.is_valid()).alias("valid"),

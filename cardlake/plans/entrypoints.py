@@ -130,7 +130,8 @@ def run_normalize_amount(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_cleaning_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.cleaning_funnel(S.card_txn(spark, source_dir))
+    stage = f"{S.lake_dir(spark, source_dir, 'cleaning_funnel')}/_distinct_rows"
+    return cleaning.cleaning_funnel(S.card_txn(spark, source_dir), stage_dir=stage)
 
 
 # Quality ----------------------------------------------------------------------------------
@@ -316,12 +317,12 @@ def run_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_silver_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     out = S.lake_dir(spark, source_dir, "silver")
-    return jobs.silver_clean(S.card_txn(spark, source_dir), f"{out}/silver")
+    return jobs.silver_clean(S.card_txn(spark, source_dir), f"{out}/silver", stage_dir=f"{out}/_clean_rows")
 
 
 def run_dq_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     out = S.lake_dir(spark, source_dir, "dq_suite")
-    silver = jobs.silver_clean(S.card_txn(spark, source_dir), f"{out}/silver")
+    silver = jobs.silver_clean(S.card_txn(spark, source_dir), f"{out}/silver", stage_dir=f"{out}/_clean_rows")
     lines, _ = jobs.dq_suite(silver, f"{out}/reports")
     return lines
 
