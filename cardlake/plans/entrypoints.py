@@ -38,71 +38,88 @@ def _report_csv(spark: SparkSession, source_dir: str, name: str, df: DataFrame)
 
 
 def run_fraud_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold: overall fraud count, rate, amount totals and means over the clean rows (written as a gold table)."""
     return _gold(spark, source_dir, "fraud_stats", marts.fraud_stats(_clean(spark, source_dir)))
 
 
 def run_fraud_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold: the fraud measures per elapsed hour since capture start (written as a gold table)."""
     return _gold(spark, source_dir, "fraud_hourly", marts.fraud_hourly(_clean(spark, source_dir)))
 
 
 def run_fraud_amount_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold: the fraud measures per amount band, in band order (written as a gold table)."""
     return _gold(spark, source_dir, "fraud_amount_buckets", marts.fraud_amount_buckets(_clean(spark, source_dir)))
 
 
 def run_amount_dist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold: amount distribution over all clean rows with sketch percentiles (written as a gold table)."""
     return _gold(spark, source_dir, "amount_dist", marts.amount_dist(_clean(spark, source_dir)))
 
 
 def run_amount_dist_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold: amount distribution per label with sketch percentiles (written as a gold table)."""
     return _gold(spark, source_dir, "amount_dist_by_class", marts.amount_dist_by_class(_clean(spark, source_dir)))
 
 
 def run_amount_dist_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amount distribution over all clean rows with exact, never interpolated percentiles."""
     return marts.amount_dist_exact(_clean_staged(spark, source_dir, "amount_dist_exact"))
 
 
 def run_amount_dist_by_class_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amount distribution per label with exact percentiles."""
     return marts.amount_dist_by_class_exact(_clean_staged(spark, source_dir, "amount_dist_by_class_exact"))
 
 
 def run_fraud_hour_bucket_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate measures by elapsed hour and amount band with per-hour, per-band and overall subtotals."""
     return marts.fraud_hour_bucket_cube(_clean(spark, source_dir))
 
 
 def run_segment_fraud_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate measures per segment and country of each customer's current account."""
     current = accounts.current_accounts(S.card_accounts(spark, source_dir))
     return marts.segment_fraud_summary(_clean(spark, source_dir), current)
 
 
 def run_approx_daily_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions and an approximate distinct-customer count per capture day."""
     return marts.approx_daily_customers(_clean(spark, source_dir))
 
 
 def run_hourly_amount_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch median and 95th percentile of clean amounts per elapsed hour."""
     return marts.hourly_amount_percentiles(_clean(spark, source_dir))
 
 
 def run_daily_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions, total and mean amount per capture day."""
     return marts.daily_amounts(_clean(spark, source_dir))
 
 
 def run_daily_fraud_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fraud count and rate per capture day."""
     return marts.daily_fraud_rate(_clean(spark, source_dir))
 
 
 def run_customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fraud measures per customer."""
     return marts.customer_summary(_clean(spark, source_dir))
 
 
 def run_customer_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions, amounts and frauds per customer and capture day."""
     return marts.customer_daily_summary(_clean(spark, source_dir))
 
 
 def run_top_fraud_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 customers with the largest fraudulent amount."""
     return marts.top_fraud_customers(_clean(spark, source_dir))
 
 
 def run_hour_of_day_fraud(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate measures and amounts per hour of the day, pooling capture days."""
     return marts.hour_of_day_fraud(_clean(spark, source_dir))
 
 
@@ -110,26 +127,32 @@ def run_hour_of_day_fraud(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_quantile_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch 1st and 99th percentiles of clean amounts: the trimming bounds."""
     return cleaning.amount_bounds(_clean(spark, source_dir), cleaning.layout.FINE_ACCURACY)
 
 
 def run_quantile_bounds_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact 1st and 99th percentiles of clean amounts."""
     return cleaning.amount_bounds_exact(_clean(spark, source_dir))
 
 
 def run_trim_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean rows inside sketch 1st/99th percentile bounds of the amount."""
     return cleaning.trim_outliers(_clean_staged(spark, source_dir, "trim_outliers"))
 
 
 def run_trim_outliers_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean rows inside the exact 1st/99th percentiles of the amount."""
     return cleaning.trim_outliers_exact(_clean_staged(spark, source_dir, "trim_outliers_exact"))
 
 
 def run_normalize_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean rows with standard-score and min-max scaled amounts."""
     return cleaning.normalize_amount(_clean_staged(spark, source_dir, "normalize_amount"))
 
 
 def run_cleaning_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows left after each step of the silver cleaning job."""
     stage = f"{S.lake_dir(spark, source_dir, 'cleaning_funnel')}/_distinct_rows"
     return cleaning.cleaning_funnel(S.card_txn(spark, source_dir), stage_dir=stage)
 
@@ -138,58 +161,71 @@ def run_cleaning_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_dq_null_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL count of every landed column."""
     return quality.null_report(S.card_txn(spark, source_dir))
 
 
 def run_dq_nonfinite_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL, NaN and infinite counts of every landed double column."""
     return quality.nonfinite_report(S.card_txn(spark, source_dir))
 
 
 def run_dq_duplicate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total, distinct and surplus landed records (written as a CSV report)."""
     report = quality.duplicate_summary(S.card_txn(spark, source_dir))
     return _report_csv(spark, source_dir, "duplicate_report", report)
 
 
 def run_dq_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each landed record present more than once, with its number of copies."""
     return quality.duplicate_rows(S.card_txn(spark, source_dir))
 
 
 def run_dq_range_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed rows with a negative amount and with a negative time (written as a CSV report)."""
     return _report_csv(spark, source_dir, "range_report", quality.range_report(S.card_txn(spark, source_dir)))
 
 
 def run_dq_schema_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed column types against the silver types (written as a CSV report)."""
     report = quality.schema_report(spark, S.card_txn(spark, source_dir).schema)
     return _report_csv(spark, source_dir, "schema_report", report)
 
 
 def run_dq_invalid_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed rows whose label is neither 0 nor 1 (written as a CSV report)."""
     report = quality.invalid_class(S.card_txn(spark, source_dir))
     return _report_csv(spark, source_dir, "invalid_class_report", report)
 
 
 def run_dq_outlier_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed amounts outside coarse sketch 1st/99th percentile bounds (written as a CSV report)."""
     report = quality.outlier_report(S.card_txn(spark, source_dir))
     return _report_csv(spark, source_dir, "outlier_report", report)
 
 
 def run_dq_outlier_report_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed amounts outside the exact 1st/99th percentiles, with the bounds."""
     return quality.outlier_report_exact(S.card_txn(spark, source_dir))
 
 
 def run_dq_nonpositive_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed rows with a zero or negative amount."""
     return quality.nonpositive_amount(S.card_txn(spark, source_dir))
 
 
 def run_dq_business_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations and violation rate of every active rule in the rule table."""
     return quality.business_rules(S.card_txn(spark, source_dir), S.quality_rules(spark, source_dir))
 
 
 def run_dq_fraud_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Elapsed hours whose fraud count departs from the overall rate by more than three sigmas."""
     return quality.fraud_anomalies(_clean_staged(spark, source_dir, "dq_fraud_anomalies"))
 
 
 def run_dq_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed-data check as pass/fail/unknown, written as Parquet and JSON lines."""
     summary = quality.dq_summary(S.card_txn(spark, source_dir), S.quality_rules(spark, source_dir))
     out = S.lake_dir(spark, source_dir, "dq_summary")
     written = S.write_parquet(summary, f"{out}/parquet")
@@ -198,22 +234,27 @@ def run_dq_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_dq_by_source_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing file: rows, incomplete, invalid and repeated rows."""
     return quality.by_source_file(S.card_txn(spark, source_dir))
 
 
 def run_dq_cross_file_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records delivered in more than one landing file, with the first file."""
     return quality.cross_file_duplicates(S.card_txn(spark, source_dir))
 
 
 def run_dq_txn_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction ids landed with conflicting values, with the columns that differ."""
     return quality.txn_id_conflicts(S.card_txn(spark, source_dir))
 
 
 def run_dq_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing file: rows landed more than six hours after their event time."""
     return quality.late_arrivals(S.card_txn(spark, source_dir))
 
 
 def run_dq_orphan_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids with transactions but no account row."""
     return quality.orphan_customers(S.card_txn(spark, source_dir), S.card_accounts(spark, source_dir))
 
 
@@ -221,50 +262,62 @@ def run_dq_orphan_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_profile_describe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, deviation, minimum and maximum of every numeric landed column."""
     return profiling.describe(S.card_txn(spark, source_dir))
 
 
 def run_profile_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of all landed columns as one wide row."""
     return quality.null_counts_wide(S.card_txn(spark, source_dir))
 
 
 def run_profile_amount_signs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Negative and zero landed amounts."""
     return profiling.amount_signs(S.card_txn(spark, source_dir))
 
 
 def run_profile_time_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest and latest landed event time."""
     return profiling.time_range(S.card_txn(spark, source_dir))
 
 
 def run_class_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed rows per label value, NULL included."""
     return profiling.class_counts(S.card_txn(spark, source_dir))
 
 
 def run_class_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each label value's share of the landed rows."""
     return profiling.class_shares(S.card_txn(spark, source_dir))
 
 
 def run_profile_bucket_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate measures per amount band on raw landed rows."""
     return profiling.bucket_rates(S.card_txn(spark, source_dir))
 
 
 def run_profile_hourly_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate measures per elapsed hour on raw landed rows."""
     return profiling.hourly_rates(S.card_txn(spark, source_dir))
 
 
 def run_feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson correlation of each feature with the label on raw landed rows."""
     return profiling.feature_correlations(S.card_txn(spark, source_dir))
 
 
 def run_rank_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Features ranked by absolute correlation with the label."""
     return profiling.rank_features(profiling.feature_correlations(S.card_txn(spark, source_dir)))
 
 
 def run_feature_stats_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and deviation of each feature per label over clean rows."""
     return profiling.feature_stats_by_class(_clean(spark, source_dir))
 
 
 def run_feature_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch 1st, 50th and 99th percentiles of each feature over clean rows."""
     return profiling.feature_percentiles(_clean(spark, source_dir))
 
 
@@ -272,10 +325,12 @@ def run_feature_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_fraud_logistic_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weights of an L2-regularised logistic fraud model on standardised features."""
     return model.logistic_weights(_clean(spark, source_dir))
 
 
 def run_fraud_model_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ROC AUC of that model's scores on the clean rows."""
     return model.model_auc(_clean(spark, source_dir))
 
 
@@ -283,6 +338,7 @@ def run_fraud_model_auc(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_account_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity ranges per account version (written as the history table)."""
     history = accounts.account_history(S.card_accounts(spark, source_dir))
     return S.write_parquet(history, f"{S.lake_dir(spark, source_dir, 'accounts')}/account_history")
 
@@ -291,19 +347,23 @@ def run_account_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_csv_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header verdict (accepted or why rejected) per raw export file."""
     return exports.header_check(S.txn_csv_lines(spark, source_dir))
 
 
 def run_csv_type_inference(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type a header-based reader would infer for each column of each accepted export file."""
     return exports.type_inference(S.txn_csv_lines(spark, source_dir))
 
 
 def run_csv_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every export line that cannot be loaded, with the reason (written as the quarantine table)."""
     out = f"{S.lake_dir(spark, source_dir, 'bronze')}/quarantine"
     return S.write_parquet(exports.quarantine(S.txn_csv_lines(spark, source_dir)), out)
 
 
 def run_ingest_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per export file: lines, loaded records, quarantined and repeated lines."""
     return exports.reconciliation(S.txn_csv_lines(spark, source_dir))
 
 
@@ -311,16 +371,19 @@ def run_ingest_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: parse accepted export files into bronze with lineage; quarantine the rest."""
     out = S.lake_dir(spark, source_dir, "bronze")
     return jobs.bronze_ingest(S.txn_csv_lines(spark, source_dir), f"{out}/bronze", f"{out}/quarantine")
 
 
 def run_silver_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: clean landed transactions into silver."""
     out = S.lake_dir(spark, source_dir, "silver")
     return jobs.silver_clean(S.card_txn(spark, source_dir), f"{out}/silver", stage_dir=f"{out}/_clean_rows")
 
 
 def run_dq_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: silver, then the six quality reports written as CSV; returns every report line."""
     out = S.lake_dir(spark, source_dir, "dq_suite")
     silver = jobs.silver_clean(S.card_txn(spark, source_dir), f"{out}/silver", stage_dir=f"{out}/_clean_rows")
     lines, _ = jobs.dq_suite(silver, f"{out}/reports")
@@ -328,11 +391,13 @@ def run_dq_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: write the five gold tables from the clean rows; returns their row counts."""
     out = S.lake_dir(spark, source_dir, "gold_publish")
     return jobs.gold_publish(_clean(spark, source_dir), out, stage_dir=f"{out}/_clean_rows")
 
 
 def run_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: bronze, silver, reports and gold from raw exports in order; returns output row counts."""
     return jobs.full_refresh(S.txn_csv_lines(spark, source_dir), S.lake_dir(spark, source_dir, "full_refresh"))
 
 
