@@ -347,3 +347,33 @@ SELECT a.segment, a.home_country, count(DISTINCT c.customer_id) AS customers, co
 FROM c LEFT JOIN (SELECT * FROM a WHERE rn = 1) AS a ON c.customer_id = a.customer_id
 GROUP BY 1, 2
 """
+
+
+def customer_bursts(
+    clean: DataFrame, window_seconds: int = 3600, slide_seconds: int = 900, min_transactions: int = 5
+) -> DataFrame:
+    """Customers with at least ``min_transactions`` clean transactions inside a sliding
+    event-time window (``window_seconds`` long, starting every ``slide_seconds``), with the
+    window's amount and frauds: card-testing bursts show up here before they show in labels.
+
+    Windows are Spark's sliding ``window`` over the event instant; each row is expanded into
+    its overlapping windows and the counts are partial-aggregated per (customer, window),
+    so a customer with many rows is combined map-side.
+    """
+    event = F.timestamp_seconds(F.lit(layout.CAPTURE_START_EPOCH_SECONDS) + F.col("Time"))
+    windowed = clean.groupBy(
+        "customer_id", F.window(event, f"{window_seconds} seconds", f"{slide_seconds} seconds").alias("w")
+    ).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("Amount").alias("total_amount"),
+        F.coalesce(F.sum("Class"), F.lit(0)).cast("bigint").alias("frauds"),
+    )
+    start = (F.unix_seconds(F.col("w.start")) - F.lit(layout.CAPTURE_START_EPOCH_SECONDS)).cast("int")
+    return windowed.where(F.col("transactions") >= min_transactions).select(
+        "customer_id",
+        start.alias("window_start"),
+        (start + F.lit(window_seconds)).alias("window_end"),
+        "transactions",
+        "total_amount",
+        "frauds",
+    )

@@ -118,6 +118,11 @@ def run_top_fraud_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.top_fraud_customers(_clean(spark, source_dir))
 
 
+def run_customer_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with five or more clean transactions in a sliding one-hour event window."""
+    return marts.customer_bursts(_clean(spark, source_dir))
+
+
 def run_hour_of_day_fraud(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rate measures and amounts per hour of the day, pooling capture days."""
     return marts.hour_of_day_fraud(_clean(spark, source_dir))

@@ -178,3 +178,28 @@ def test_band_of_only_null_labels_has_zero_rate(spark):
     bands = {r["amount_bucket"]: r for r in profiling.bucket_rates(df).collect()}
     assert (bands["1000+"]["total_frauds"], bands["1000+"]["fraud_rate"]) == (0, 0.0)
     assert bands["0-10"]["fraud_rate"] == 1.0
+
+
+def test_customer_bursts_match_brute_force(spark, sf001):
+    from cardlake.plans import entrypoints as E
+
+    clean = E._clean(spark, sf001)
+    rows = clean.select("customer_id", "Time", "Amount", "Class").collect()
+    want = {}
+    # Windows of 3600 s starting every 900 s; a row at t belongs to starts s with s <= t < s + 3600.
+    for r in rows:
+        t = r["Time"]
+        first = (t // 900) * 900 - 2700
+        for s in range(first, t + 1, 900):
+            if s <= t < s + 3600:
+                acc = want.setdefault((r["customer_id"], s), [0, 0.0, 0])
+                acc[0] += 1
+                acc[1] += r["Amount"]
+                acc[2] += r["Class"]
+    want = {k: v for k, v in want.items() if v[0] >= 5}
+    got = {(r["customer_id"], r["window_start"]): r for r in marts.customer_bursts(clean).collect()}
+    assert set(got) == set(want)
+    for k, (n, amount, frauds) in want.items():
+        assert got[k]["transactions"] == n and got[k]["frauds"] == frauds
+        assert got[k]["window_end"] == k[1] + 3600
+        assert math.isclose(got[k]["total_amount"], amount, rel_tol=1e-9)
