@@ -377,3 +377,15 @@ def customer_bursts(
         "total_amount",
         "frauds",
     )
+
+# Customers with five or more transactions in a one-hour window sliding by 15 minutes.
+CUSTOMER_BURSTS_SQL = f"""
+WITH c AS ({CLEAN_ROWS_SQL}),
+w AS (SELECT customer_id, Time, Amount, Class,
+             unnest(range(CAST(floor(Time / 900.0) AS BIGINT) * 900 - 2700, CAST(Time AS BIGINT) + 1, 900)) AS s
+      FROM c)
+SELECT customer_id, CAST(s AS INTEGER) AS window_start, CAST(s + 3600 AS INTEGER) AS window_end,
+       count(*) AS transactions, sum(Amount) AS total_amount, CAST(coalesce(sum(Class), 0) AS BIGINT) AS frauds
+FROM w WHERE s <= Time AND Time < s + 3600
+GROUP BY customer_id, s HAVING count(*) >= 5
+"""
