@@ -363,7 +363,7 @@ def run_csv_type_inference(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_csv_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every export line that cannot be loaded, with the reason (written as the quarantine table)."""
-    out = f"{S.lake_dir(spark, source_dir, 'bronze')}/quarantine"
+    out = f"{S.lake_dir(spark, source_dir, 'csv_line_quarantine')}/quarantine"
     return S.write_parquet(exports.quarantine(S.txn_csv_lines(spark, source_dir)), out)
 
 
