@@ -202,3 +202,47 @@ SELECT c.*,
        CASE WHEN s.hi > s.lo THEN (c.Amount - s.lo) / (s.hi - s.lo) END AS amount_minmax
 FROM c, s
 """
+
+
+def _complete_sql() -> str:
+    checks = " AND ".join(
+        f"{c} IS NOT NULL" + (f" AND NOT {sql_is_nan(c)}" if c in layout.DOUBLE_COLUMNS else "")
+        for c in layout.DATA_COLUMNS
+    )
+    return f"SELECT * FROM card_txn WHERE {checks}"
+
+
+# Landed rows with no NULL or NaN in the data columns.
+DROP_INCOMPLETE_ROWS_SQL = _complete_sql()
+
+# Distinct data tuples of the complete rows.
+DEDUPLICATE_ROWS_SQL = f"SELECT DISTINCT {', '.join(layout.DATA_COLUMNS)} FROM ({DROP_INCOMPLETE_ROWS_SQL}) AS c"
+
+# Complete, distinct, valid records.
+FILTER_VALID_ROWS_SQL = f"SELECT * FROM ({DEDUPLICATE_ROWS_SQL}) AS d WHERE Amount >= 0 AND Time >= 0 AND Class IN (0, 1)"
+
+# Clean rows with the elapsed hour.
+HOUR_INDEX_SQL = f"SELECT *, CAST(trunc(Time / 3600) AS INTEGER) AS hour FROM ({CLEAN_ROWS_SQL}) AS c"
+
+# Clean rows with band label and order.
+AMOUNT_BUCKET_SQL = f"""
+SELECT *,
+  CASE WHEN Amount < 10 THEN '0-10' WHEN Amount < 50 THEN '10-50' WHEN Amount < 100 THEN '50-100'
+       WHEN Amount < 500 THEN '100-500' WHEN Amount < 1000 THEN '500-1000' ELSE '1000+' END AS amount_bucket,
+  CASE WHEN Amount < 10 THEN 1 WHEN Amount < 50 THEN 2 WHEN Amount < 100 THEN 3
+       WHEN Amount < 500 THEN 4 WHEN Amount < 1000 THEN 5 ELSE 6 END AS bucket_order
+FROM ({CLEAN_ROWS_SQL}) AS c
+"""
+
+# First 20 clean rows in a total order.
+PREVIEW_ROWS_SQL = (
+    f"SELECT * FROM ({CLEAN_ROWS_SQL}) AS c ORDER BY Time, txn_id, Amount, "
+    + ", ".join(c for c in layout.DATA_COLUMNS if c not in ("Time", "txn_id", "Amount"))
+    + " LIMIT 20"
+)
+
+# Rows of each landed table.
+ROW_COUNT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
+    for t in ["card_txn", "txn_csv_lines", "card_accounts", "quality_rules"]
+)

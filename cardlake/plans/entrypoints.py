@@ -131,6 +131,67 @@ def run_hour_of_day_fraud(spark: SparkSession, source_dir: str) -> DataFrame:
 # Cleaning ---------------------------------------------------------------------------------
 
 
+def run_drop_incomplete_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed rows with no NULL or NaN in any of the 33 data columns (lineage kept)."""
+    return cleaning.complete_rows(S.card_txn(spark, source_dir))
+
+
+def run_deduplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per distinct data tuple of the complete landed rows."""
+    return cleaning.distinct_records(cleaning.complete_rows(cleaning.data_columns(S.card_txn(spark, source_dir))))
+
+
+def run_filter_valid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Complete, distinct records with a non-negative amount and time and a 0/1 label."""
+    txn = cleaning.data_columns(S.card_txn(spark, source_dir))
+    return cleaning.distinct_records(cleaning.valid_rows(cleaning.complete_rows(txn)))
+
+
+def run_cast_to_contract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The valid records with silver types: Time truncated to int (the clean rows)."""
+    return _clean(spark, source_dir)
+
+
+def run_hour_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean rows with their elapsed hour since capture start."""
+    from cardlake.functions import columns as C
+
+    return _clean(spark, source_dir).withColumn("hour", C.elapsed_hour())
+
+
+def run_amount_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean rows with their amount band label and band order."""
+    from cardlake.functions import columns as C
+
+    clean = _clean(spark, source_dir)
+    return clean.withColumns({"amount_bucket": C.amount_band(), "bucket_order": C.amount_band_order()})
+
+
+def run_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of each landed table."""
+    from pyspark.sql import functions as F
+
+    parts = [
+        S.read_table(spark, source_dir, name).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows"
+        )
+        for name in ["card_txn", "txn_csv_lines", "card_accounts", "quality_rules"]
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def run_preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 20 clean rows in (Time, txn_id, Amount) order, with every column as a tie-break."""
+    from cardlake import layout
+
+    order = ["Time", "txn_id", "Amount", *[c for c in layout.DATA_COLUMNS if c not in ("Time", "txn_id", "Amount")]]
+    return profiling.preview_rows(_clean(spark, source_dir), 20, order)
+
+
+
 def run_quantile_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch 1st and 99th percentiles of clean amounts: the trimming bounds."""
     return cleaning.amount_bounds(_clean(spark, source_dir), cleaning.layout.FINE_ACCURACY)
