@@ -65,3 +65,17 @@ def test_profile_pruned_to_needed_columns(spark, sf0001):
 def test_single_scan(spark, sf0001, build):
     text = plan_text(build(S.card_txn(spark, sf0001)))
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 1
+
+
+@pytest.mark.parametrize("name", ["amount_dist_exact", "quantile_bounds_exact", "trim_outliers_exact", "dq_outlier_report_exact"])
+def test_exact_percentiles_never_gather_a_group(spark, sf0001, name):
+    text = plan_text(getattr(E, f"run_{name}")(spark, sf0001))
+    for gathering in ("percentile_disc", "collect_list", "collect_set", "percentile("):
+        assert gathering not in text
+
+
+def test_only_bounded_tables_are_broadcast(spark, sf0001):
+    # Explicit broadcasts in the cleaning and trimming path are one-row tables.
+    text = plan_text(E.run_trim_outliers(spark, sf0001))
+    assert len(re.findall(r"^\(\d+\) BroadcastExchange", text, flags=re.M)) == 1
+    assert "BroadcastNestedLoopJoin" in text
