@@ -48,3 +48,30 @@ def test_export_csv_lineage(spark, tmp_path):
 def test_preview_rows_total_order(spark):
     df = spark.createDataFrame([(3,), (1,), (2,)], "x int")
     assert [r["x"] for r in profiling.preview_rows(df, 2, ["x"]).collect()] == [1, 2]
+
+
+def test_shared_root_requires_setting_on_a_cluster():
+    class _Conf:
+        def get(self, key, default=None):
+            return default
+
+    class _Context:
+        master = "yarn"
+        applicationId = "app-1"
+
+        def getConf(self):
+            return _Conf()
+
+    class _Session:
+        conf = _Conf()
+        sparkContext = _Context()
+
+    with pytest.raises(RuntimeError):
+        S.shared_root(_Session())
+
+
+def test_lake_dir_is_stable_unless_fresh(spark):
+    a = S.lake_dir(spark, "/data/x", "job")
+    assert a == S.lake_dir(spark, "/data/x", "job")
+    assert a != S.lake_dir(spark, "/data/y", "job")
+    assert S.lake_dir(spark, "/data/x", "job", fresh=True) != S.lake_dir(spark, "/data/x", "job", fresh=True)
