@@ -69,28 +69,31 @@ def links_between(parts: DataFrame, max_bits: int) -> DataFrame:
     ``parts`` has distinct fingerprints fp and the part each is known to belong to. Fingerprints
     are cut into the fewest segments of which one must differ by one bit or none. Each
     segment is indexed once for each of its bits, with that bit left out, so an equality join
-    finds every such pair; all 64 bits are then compared.
+    finds every such pair; all 64 bits are then compared. Two that agree on a whole segment share all its
+    forms and are paired under the first only.
     """
     cuts = max_bits // 2 + 1
     edges = [BITS * k // cuts for k in range(cuts + 1)]
-    forms = F.array(
-        *[
-            _masked(F.col("fp"), bit, sum(1 << k for k in range(low, high) if k != bit))
-            for low, high in zip(edges, edges[1:])
-            for bit in range(low, high)
-        ]
-    )
-    index = parts.select("fp", "part", F.explode(forms).alias("form"))
+    segments = [(low, high, sum(1 << k for k in range(low, high))) for low, high in zip(edges, edges[1:])]
+    forms = F.array(*[F.struct(_masked(F.col("fp"), bit, mask & ~(1 << bit)).alias("form"), F.lit(bit).alias("bit")) for low, high, mask in segments for bit in range(low, high)])
+    index = parts.select("fp", "part", F.explode(forms).alias("f")).select("fp", "part", "f.form", "f.bit")
     one, two = index.alias("one"), index.alias("two")
-    close = F.bit_count(F.col("one.fp").bitwiseXOR(F.col("two.fp"))) <= max_bits
-    pairs = one.join(two, (F.col("one.form") == F.col("two.form")) & (F.col("one.part") < F.col("two.part")) & close)
+    differ = F.col("one.fp").bitwiseXOR(F.col("two.fp"))
+    close = F.bit_count(differ) <= max_bits
+    once = F.lit(False)
+    for low, high, mask in segments:
+        once |= F.col("one.bit").between(low, high - 1) & ((F.col("one.bit") == low) | (differ.bitwiseAND(_long(mask)) != 0))
+    pairs = one.join(two, (F.col("one.form") == F.col("two.form")) & (F.col("one.part") < F.col("two.part")) & close & once)
     return pairs.select(F.col("one.part").alias("a"), F.col("two.part").alias("b")).distinct()
 
 
 def _masked(value: Column, place: int, mask: int) -> Column:
     """The value's bits under the mask, as a key that also tells which mask it was."""
-    signed = (mask + 2**63) % 2**64 - 2**63
-    return F.xxhash64(F.lit(place), value.bitwiseAND(F.lit(signed).cast("long")))
+    return F.xxhash64(F.lit(place), value.bitwiseAND(_long(mask)))
+
+
+def _long(mask: int) -> Column:
+    return F.lit((mask + 2**63) % 2**64 - 2**63).cast("long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
