@@ -69,7 +69,9 @@ class Model:
 
 def log_count_ratios(rows: list[np.ndarray], positive: np.ndarray) -> np.ndarray:
     """How much likelier each feature is in positive texts than in negative ones, as a smoothed log ratio."""
-    counts = [np.bincount(np.concatenate([r for r, p in zip(rows, positive) if p == side]), minlength=BIAS) + 1.0 for side in (True, False)]
+    counts = np.ones((2, BIAS))
+    for row, side in zip(rows, positive):
+        counts[0 if side else 1, row] += 1
     return np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
 
 
@@ -84,19 +86,20 @@ def fit(rows: list[np.ndarray], positive: np.ndarray, cost: float = 1.0, passes:
         weights[BIAS] = 1.0 if positive.all() else -1.0
         return Model(weights)
     ratios = log_count_ratios(rows, positive)
-    values = [ratios[r] / np.sqrt(max(len(r), 1)) for r in rows]
-    norms = [v @ v + 1 for v in values]
+    scale = [1 / np.sqrt(max(len(r), 1)) for r in rows]
+    norms = [s * s * (ratios[r] @ ratios[r]) + 1 for r, s in zip(rows, scale)]
     sign = np.where(positive, 1.0, -1.0)
     limit = cost * len(rows) / 2 / np.where(positive, positive.sum(), (~positive).sum())
     alpha = np.zeros(len(rows))
     order = np.random.default_rng(seed)
     for _ in range(passes):
         for i in order.permutation(len(rows)):
-            slack = 1 - sign[i] * (weights[rows[i]] @ values[i] + weights[BIAS])
+            values = ratios[rows[i]] * scale[i]
+            slack = 1 - sign[i] * (weights[rows[i]] @ values + weights[BIAS])
             step = np.clip(alpha[i] + slack / norms[i], 0, limit[i]) - alpha[i]
             if step:
                 alpha[i] += step
-                weights[rows[i]] += step * sign[i] * values[i]
+                weights[rows[i]] += step * sign[i] * values
                 weights[BIAS] += step * sign[i]
     weights[:BIAS] *= ratios
     return Model(weights)
@@ -122,7 +125,7 @@ def train(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> M
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "_low", "text")
     table = joined.mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, quality int, found binary").toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("found", "ascending")])
-    return fit([np.frombuffer(x, np.int32) for x in table["found"].to_pylist()], table["quality"].to_numpy() == 1)
+    return fit([np.frombuffer(x.as_buffer(), np.int32) for x in table["found"]], table["quality"].to_numpy() == 1)
 
 
 def scorer(model: Model) -> Callable[[Column], Column]:
