@@ -19,7 +19,7 @@ def _range_count(df: DataFrame, requested: int | None) -> int:
     if requested:
         return requested
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(2, min(parts, 4096))
+    return max(2, parts)
 
 
 def ordered_prefix(
@@ -64,7 +64,7 @@ def ordered_prefix(
     )
 
 
-def _reliable_checkpoint(df: DataFrame) -> DataFrame:
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
     from cardlake.sources.tables import shared_root
 
     shared_root(df.sparkSession)
@@ -94,7 +94,7 @@ def exact_quantiles(
     counted = df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("_w"))
     # The value counts feed three steps (cut points, range totals, running counts); a
     # reliable checkpoint computes them once and cuts the lineage back to the source.
-    counted = _reliable_checkpoint(counted)
+    counted = reliable_checkpoint(counted)
     pref = ordered_prefix(counted, value_col, ["_w"], by, ranges)
     return pref.groupBy(*by).agg(
         *[F.min(F.when(F.col("_cum__w") >= target_rank(F.col("_tot__w"), p), v)).alias(name) for name, p in probs]

@@ -110,13 +110,12 @@ def cleaning_funnel(
     )
     distinct = distinct_records(complete_rows(data))
     if stage_dir is not None:
-        distinct = write_parquet(distinct, stage_dir)
+        distinct = write_parquet(distinct.select("Time", "Amount", "Class"), stage_dir)
     after_distinct = distinct.agg(
         F.count(F.lit(1)).alias("distinct"),
         F.count_if(C.is_valid()).alias("valid"),
     )
-    typed = typed_rows(valid_rows(distinct))
-    trimmed = trim_outliers(typed, accuracy).agg(F.count(F.lit(1)).alias("trimmed"))
+    trimmed = trim_outliers(valid_rows(distinct), accuracy).agg(F.count(F.lit(1)).alias("trimmed"))
     counts = landed.crossJoin(after_distinct).crossJoin(trimmed)
     steps = ["input", "complete", "distinct", "valid", "typed", "trimmed"]
     source = {"typed": "valid"}

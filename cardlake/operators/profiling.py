@@ -148,31 +148,22 @@ def feature_pairs(df: DataFrame, features: list[str], target: str | None = None)
 def feature_correlations(df: DataFrame, features: list[str] | None = None, target: str = "Class") -> DataFrame:
     """Pearson correlation of each feature with the label over pairs with no NULL or NaN.
 
-    Two passes over the long (row, feature) form: per-feature pair counts and means, then
-    sums of centred products with the means joined from a table of one row per feature.
-    Centring keeps the sums accurate. A constant side or fewer than two pairs gives NULL.
+    One aggregate over all features. A constant side or fewer than two pairs gives NULL.
     """
     features = features or layout.PROFILE_FEATURES
-    x, y = F.col("x"), F.col("y")
-    pairs = feature_pairs(df, features, target).where(x.isNotNull() & ~F.isnan(x) & y.isNotNull() & ~F.isnan(y))
-    means = pairs.groupBy("feature", "position").agg(
-        F.avg("x").alias("mx"), F.avg("y").alias("my")
-    )
-    centred = pairs.join(F.broadcast(means), ["feature", "position"])
-    dx, dy = x - F.col("mx"), y - F.col("my")
-    moments = centred.groupBy("feature", "position").agg(
-        F.sum(dx * dy).alias("sxy"), F.sum(dx * dx).alias("sxx"), F.sum(dy * dy).alias("syy")
-    )
-    denom = F.sqrt(F.col("sxx") * F.col("syy"))
-    corr = F.when(denom > 0, F.col("sxy") / denom)
-    grid = df.sparkSession.createDataFrame(
-        [(f, i) for i, f in enumerate(features, start=1)], "feature string, position int"
-    )
-    return (
-        grid.join(moments, ["feature", "position"], "left")
-        .select("feature", "position", corr.alias("correlation"))
-        .orderBy("position")
-    )
+    aggs = []
+    for f in features:
+        x, y = F.col(f).cast("double"), F.col(target).cast("double")
+        paired = x.isNotNull() & ~F.isnan(x) & y.isNotNull() & ~F.isnan(y)
+        x, y = F.when(paired, x), F.when(paired, y)
+        aggs.append(F.struct(F.covar_samp(x, y).alias("xy"), F.stddev_samp(x).alias("x"), F.stddev_samp(y).alias("y")).alias(f))
+    moments = df.agg(*aggs)
+    rows = []
+    for i, f in enumerate(features, start=1):
+        m = F.col(f)
+        corr = F.when((m["x"] > 0) & (m["y"] > 0), m["xy"] / (m["x"] * m["y"]))
+        rows.append(F.struct(F.lit(f).alias("feature"), F.lit(i).alias("position"), corr.alias("correlation")))
+    return moments.select(F.inline(F.array(*rows))).orderBy("position")
 
 
 def rank_features(correlations: DataFrame) -> DataFrame:

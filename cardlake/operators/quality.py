@@ -7,6 +7,8 @@ columns with map-side combining, so exact repeats collapse before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,8 +18,8 @@ from cardlake.functions import columns as C
 from cardlake.functions.quantiles import approx_quantiles, exact_quantiles
 from cardlake.operators.cleaning import CLEAN_ROWS_SQL, sql_is_nan
 
-# Largest rule table evaluated as one aggregate; the table is configuration, not data.
-MAX_RULES = 10_000
+# Rules evaluated in one aggregate, so that generated code stays small.
+RULES_PER_PASS = 200
 
 
 def _rows(items: list[Column]) -> Column:
@@ -127,27 +129,24 @@ def nonpositive_amount(df: DataFrame) -> DataFrame:
     return _issue_rows(counts, ["nonpositive_amount"])
 
 
-SCHEMA_REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("column_name", T.StringType()),
-        T.StructField("expected_type", T.StringType()),
-        T.StructField("actual_type", T.StringType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
+def _types(spark: SparkSession, schema: T.StructType, name: str) -> DataFrame:
+    return spark.createDataFrame([(f.name, str(f.dataType)) for f in schema], f"column_name string, {name} string")
 
 
-def schema_report(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """Compare a table's schema with the silver types; reads no data.
+def compare_schemas(spark: SparkSession, expected: T.StructType, actual: T.StructType) -> DataFrame:
+    """Both types of every expected column, and whether they agree; reads no data.
 
-    Names match case-sensitively; extra columns, order and nullability are ignored.
+    Names are case-sensitive. Columns that only ``actual`` has, order and nullability do not count.
     """
-    actual = {f.name: repr(f.dataType) for f in schema.fields}
-    rows = []
-    for name, expected in layout.EXPECTED_SILVER_TYPES.items():
-        have = actual.get(name, "MISSING")
-        rows.append((name, repr(expected), have, "OK" if have == repr(expected) else "MISMATCH"))
-    return spark.createDataFrame(rows, SCHEMA_REPORT_SCHEMA)
+    both = _types(spark, expected, "expected_type").join(_types(spark, actual, "actual_type"), "column_name", "left")
+    agrees = F.when(F.col("expected_type").eqNullSafe(F.col("actual_type")), "OK").otherwise("MISMATCH")
+    return both.withColumn("status", agrees).fillna("MISSING", ["actual_type"])
+
+
+def schema_report(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """How a table's column types differ from those of silver."""
+    silver = T.StructType([T.StructField(name, kind) for name, kind in layout.EXPECTED_SILVER_TYPES.items()])
+    return compare_schemas(spark, silver, schema)
 
 
 def _finite_amounts(df: DataFrame) -> DataFrame:
@@ -212,26 +211,26 @@ def _rule_violation(rule: dict, dtypes: dict[str, str]) -> Column | None:
 
 
 def active_rules(rules: DataFrame) -> list[dict]:
-    """The active rules, ordered by id. The rule table is small configuration, checked here."""
-    active = rules.where(F.col("active")).orderBy("rule_id").limit(MAX_RULES + 1).collect()
-    if len(active) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} active rules")
-    return [r.asDict() for r in active]
+    """The active rules, ordered by id. They become expressions, so the driver reads them all."""
+    return [r.asDict() for r in rules.where(F.col("active")).orderBy("rule_id").collect()]
 
 
 def business_rules(txn: DataFrame, rules: DataFrame) -> DataFrame:
-    """Violations and violation rate of every active rule, in one aggregate over ``txn``."""
+    """Violations and violation rate of every active rule; one pass over ``txn`` for each ``RULES_PER_PASS`` rules."""
+    found = active_rules(rules)
+    parts = [_violations(txn, found[k : k + RULES_PER_PASS]) for k in range(0, len(found), RULES_PER_PASS)]
+    if not parts:
+        return txn.sparkSession.createDataFrame([], "rule_id bigint, rule_name string, severity string, violations bigint, violation_rate double")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _violations(txn: DataFrame, rule_list: list[dict]) -> DataFrame:
     dtypes = dict(txn.dtypes)
-    rule_list = active_rules(rules)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, r in enumerate(rule_list):
         pred = _rule_violation(r, dtypes)
         aggs.append((F.count_if(pred) if pred is not None else F.lit(None)).cast("bigint").alias(f"_r{i}"))
-    counts = txn.agg(*aggs)
-    schema = "rule_id bigint, rule_name string, severity string, violations bigint, violation_rate double"
-    if not rule_list:
-        return txn.sparkSession.createDataFrame([], schema)
-    return counts.select(
+    return txn.agg(*aggs).select(
         _rows(
             [
                 F.struct(
@@ -253,7 +252,7 @@ def fraud_anomalies(clean: DataFrame, threshold: float = 3.0) -> DataFrame:
         F.count(F.lit(1)).alias("total_transactions"),
         F.coalesce(F.sum("Class"), F.lit(0)).cast("bigint").alias("total_frauds"),
     )
-    overall = clean.agg(F.try_divide(F.sum("Class").cast("double"), F.count(F.lit(1))).alias("_p"))
+    overall = hourly.agg(F.try_divide(F.sum("total_frauds").cast("double"), F.sum("total_transactions")).alias("_p"))
     n, f, p = F.col("total_transactions"), F.col("total_frauds"), F.col("_p")
     expected = n * p
     z = (f - expected) / F.sqrt(expected * (F.lit(1.0) - p))

@@ -20,10 +20,10 @@ def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.clean_rows(S.card_txn(spark, source_dir))
 
 
-def _clean_staged(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
-    """Clean rows written once under the job's lake folder, for reports that use them more
+def _clean_staged(spark: SparkSession, source_dir: str, job: str, columns: tuple[str, ...] = ("*",)) -> DataFrame:
+    """Clean rows (the columns that the report uses) written once under the job's lake folder, for reports that use them more
     than once (bounds and rows, statistics and rows), so the cleaning shuffle runs once."""
-    return S.write_parquet(_clean(spark, source_dir), f"{S.lake_dir(spark, source_dir, job)}/_clean_rows")
+    return S.write_parquet(_clean(spark, source_dir).select(*columns), f"{S.lake_dir(spark, source_dir, job)}/_clean_rows")
 
 
 def _gold(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
@@ -64,12 +64,12 @@ def run_amount_dist_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_amount_dist_exact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Amount distribution over all clean rows with exact, never interpolated percentiles."""
-    return marts.amount_dist_exact(_clean_staged(spark, source_dir, "amount_dist_exact"))
+    return marts.amount_dist_exact(_clean_staged(spark, source_dir, "amount_dist_exact", ("Amount", "Class")))
 
 
 def run_amount_dist_by_class_exact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Amount distribution per label with exact percentiles."""
-    return marts.amount_dist_by_class_exact(_clean_staged(spark, source_dir, "amount_dist_by_class_exact"))
+    return marts.amount_dist_by_class_exact(_clean_staged(spark, source_dir, "amount_dist_by_class_exact", ("Amount", "Class")))
 
 
 def run_fraud_hour_bucket_cube(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -287,7 +287,7 @@ def run_dq_business_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_dq_fraud_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Elapsed hours whose fraud count departs from the overall rate by more than three sigmas."""
-    return quality.fraud_anomalies(_clean_staged(spark, source_dir, "dq_fraud_anomalies"))
+    return quality.fraud_anomalies(_clean_staged(spark, source_dir, "dq_fraud_anomalies", ("Time", "Class")))
 
 
 def run_dq_summary(spark: SparkSession, source_dir: str) -> DataFrame:
