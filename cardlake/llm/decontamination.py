@@ -80,7 +80,7 @@ class PassageIndex:
     def __init__(self, passages: Sequence[str | None], edit_rate: float = EDIT_RATE):
         self.texts = [x for b in blocks(passages, 1 << 62) for n in [normalised(b)[0]] for x in np.split(n.codes, n.starts[1:-1])]
         self.texts = [np.trim_zeros(x, "b") for x in self.texts]
-        self.texts = [x[int(x[:1] == 32) : len(x) - int(x[-1:] == 32)] if len(x) > 1 else x for x in self.texts]
+        self.texts = [x[int(x[0] == 32) : len(x) - int(x[-1] == 32)] if len(x) > 1 else x for x in self.texts]
         self.size = np.array([len(x) for x in self.texts], np.int64)
         self.edits = np.minimum((edit_rate * self.size).astype(np.int64), self.size // Q - 1)
         self.bound = self.size + 1 - Q * (self.edits + 1)
