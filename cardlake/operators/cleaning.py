@@ -78,6 +78,12 @@ def trim_to_bounds(df: DataFrame, bounds: DataFrame) -> DataFrame:
     return kept.select(*df.columns)
 
 
+def event_days(rows: DataFrame) -> list[int]:
+    """The elapsed days that rows fall on. An int of seconds holds at most 24,856 days."""
+    day = (C.time_to_int("Time") / layout.SECONDS_PER_DAY).cast("int").alias("day")
+    return [r["day"] for r in rows.select(day).distinct().where("day >= 0").collect()]
+
+
 def trim_outliers(clean: DataFrame, accuracy: int = layout.FINE_ACCURACY) -> DataFrame:
     """Step 5: remove rows outside approximate 1st/99th percentile bounds of Amount."""
     return trim_to_bounds(clean, amount_bounds(clean, accuracy))

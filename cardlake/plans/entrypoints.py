@@ -442,6 +442,11 @@ def run_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.bronze_ingest(S.txn_csv_lines(spark, source_dir), f"{out}/bronze", f"{out}/quarantine")
 
 
+def run_bronze_ingest_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: load a folder of CSV export files (subfolders included) into bronze; quarantine the rest."""
+    return jobs.bronze_ingest_files(spark, source_dir, S.lake_dir(spark, source_dir, "bronze_files"))
+
+
 def run_silver_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job: clean landed transactions into silver."""
     out = S.lake_dir(spark, source_dir, "silver")
