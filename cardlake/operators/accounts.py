@@ -38,11 +38,8 @@ def standardized(accounts: DataFrame) -> DataFrame:
         "credit_limit",
         "status",
         "updated_at",
-        # Full-row tie-break so equal (instant, status) ties resolve the same way every run.
-        F.struct(
-            "updated_at", status_priority().alias("_prio"), "account_ref", "segment", "home_country",
-            "credit_limit", "opened_on",
-        ).alias("_order"),
+        # Equal (instant, status priority) ties go to the greatest values as landed, in table order.
+        F.struct("updated_at", status_priority().alias("_prio"), *ACCOUNT_COLUMNS[1:-1]).alias("_order"),
     )
 
 
@@ -90,7 +87,7 @@ def account_history(accounts: DataFrame) -> DataFrame:
 _VERSION_ORDER_SQL = """updated_at DESC,
   CASE status WHEN 'closed' THEN 3 WHEN 'blocked' THEN 2 WHEN 'active' THEN 1 ELSE 0 END DESC,
   account_ref DESC NULLS LAST, segment DESC NULLS LAST, home_country DESC NULLS LAST,
-  credit_limit DESC NULLS LAST, opened_on DESC NULLS LAST"""
+  opened_on DESC NULLS LAST, credit_limit DESC NULLS LAST, status DESC NULLS LAST"""
 
 # One current row per customer with its number of distinct versions (instants as UTC timestamps).
 ACCOUNT_CURRENT_SQL = f"""

@@ -6,6 +6,8 @@ turned into report rows with ``inline``; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,70 +17,41 @@ from cardlake.functions import measures as M
 from cardlake.operators.cleaning import CLEAN_ROWS_SQL, sql_is_nan
 
 
+# Columns measured in one aggregate. Generated code for more of them gets too long to be compiled to machine code.
+COLUMNS_PER_PASS = 6
+
+
+def _groups(columns: list[str]) -> list[list[str]]:
+    return [columns[k : k + COLUMNS_PER_PASS] for k in range(0, len(columns), COLUMNS_PER_PASS)]
+
+
 def describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """count, mean, stddev (sample), min and max per numeric column, all doubles but count.
 
-    NULLs are skipped; NaN orders above every number, so it shows in mean, stddev and max.
-    Works on the long (row, column) form grouped by column. Integer columns are summed
-    exactly as decimals; the deviation is a second pass around a per-column shift near the
-    mean (one row per column, broadcast), which keeps it accurate for large ids.
+    NULLs are skipped; NaN orders above every number, so it shows in mean, stddev and max. Every few
+    columns share an aggregate that reads only them. Integer columns are measured from their minimum,
+    read first, so that large ids keep their precision.
     """
-    columns = columns or layout.DATA_COLUMNS
-    dtypes = dict(df.dtypes)
-    integral = [c for c in columns if dtypes[c] in ("bigint", "int", "smallint", "tinyint")]
-    items = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(i).alias("position"),
-            F.col(c).cast("double").alias("x"),
-            (F.col(c).cast("decimal(38,0)") if c in integral else F.lit(None).cast("decimal(38,0)")).alias("xi"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    values = df.select(*columns).select(F.inline(F.array(*items))).where(F.col("x").isNotNull())
-    first = values.groupBy("column_name", "position").agg(
-        F.count(F.lit(1)).cast("bigint").alias("count"),
-        F.sum("xi").alias("_isum"),
-        F.avg("x").alias("_avg"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-    )
-    exact_mean = F.col("_isum").cast("double") / F.col("count")
-    stats = first.select(
-        "column_name",
-        "position",
-        "count",
-        F.when(F.col("_isum").isNotNull(), exact_mean).otherwise(F.col("_avg")).alias("mean"),
-        "min",
-        "max",
-    )
-    shift = F.when(F.isnan("mean"), F.lit(0.0)).otherwise(
-        F.when(F.col("column_name").isin(*integral), F.round("mean")).otherwise(F.col("mean"))
-    )
-    shifts = stats.select("column_name", shift.alias("_shift"))
-    spread = (
-        values.join(F.broadcast(shifts), "column_name")
-        .groupBy("column_name")
-        .agg(F.stddev_samp(F.col("x") - F.col("_shift")).alias("stddev"))
-    )
-    grid = df.sparkSession.createDataFrame(
-        [(c, i) for i, c in enumerate(columns)], "column_name string, position int"
-    )
-    return (
-        grid.join(stats, ["column_name", "position"], "left")
-        .join(spread, "column_name", "left")
-        .select(
-            "column_name",
-            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-            "mean",
-            "stddev",
-            "min",
-            "max",
-            "position",
-        )
-        .orderBy("position")
-        .drop("position")
-    )
+    return reduce(DataFrame.unionByName, [_describe(df, some) for some in _groups(columns or layout.DATA_COLUMNS)])
+
+
+def _describe(df: DataFrame, columns: list[str]) -> DataFrame:
+    integral = [c for c, t in df.select(*columns).dtypes if t in ("bigint", "int", "smallint", "tinyint")]
+    rows = df.select(*columns)
+    if integral:
+        rows = rows.crossJoin(F.broadcast(df.agg(*[F.min(c).cast("double").alias(f"_{c}") for c in integral])))
+    aggs = []
+    for c in columns:
+        x = F.col(c).cast("double")
+        moved = x - F.col(f"_{c}") if c in integral else x
+        aggs.append(F.struct(F.count(c).alias("n"), F.avg(moved).alias("mean"), F.stddev_samp(moved).alias("stddev"), F.min(x).alias("min"), F.max(x).alias("max")).alias(c))
+    stats = rows.agg(*aggs)
+    lines = []
+    for c in columns:
+        s = F.col(c)
+        mean = s["mean"] + s["min"] if c in integral else s["mean"]
+        lines.append(F.struct(F.lit(c).alias("column_name"), s["n"].alias("count"), mean.alias("mean"), s["stddev"].alias("stddev"), s["min"].alias("min"), s["max"].alias("max")))
+    return stats.select(F.inline(F.array(*lines)))
 
 
 def amount_signs(df: DataFrame) -> DataFrame:
@@ -131,39 +104,29 @@ def hourly_rates(df: DataFrame) -> DataFrame:
     )
 
 
-def feature_pairs(df: DataFrame, features: list[str], target: str | None = None) -> DataFrame:
-    """Long form: one row per (input row, feature) with the feature's position, value ``x``
-    and, when given, the target value ``y``. Aggregating this per feature keeps generated
-    code small however many features there are."""
-    items = []
-    for i, f in enumerate(features, start=1):
-        fields = [F.lit(f).alias("feature"), F.lit(i).alias("position"), F.col(f).cast("double").alias("x")]
-        if target is not None:
-            fields.append(F.col(target).cast("double").alias("y"))
-        items.append(F.struct(*fields))
-    keep = list(dict.fromkeys([*features, *([target] if target else [])]))
-    return df.select(*keep).select(F.inline(F.array(*items)))
-
-
 def feature_correlations(df: DataFrame, features: list[str] | None = None, target: str = "Class") -> DataFrame:
     """Pearson correlation of each feature with the label over pairs with no NULL or NaN.
 
-    One aggregate over all features. A constant side or fewer than two pairs gives NULL.
+    Every few features share an aggregate. A constant side or fewer than two pairs gives NULL.
     """
     features = features or layout.PROFILE_FEATURES
-    aggs = []
-    for f in features:
-        x, y = F.col(f).cast("double"), F.col(target).cast("double")
-        paired = x.isNotNull() & ~F.isnan(x) & y.isNotNull() & ~F.isnan(y)
-        x, y = F.when(paired, x), F.when(paired, y)
-        aggs.append(F.struct(F.covar_samp(x, y).alias("xy"), F.stddev_samp(x).alias("x"), F.stddev_samp(y).alias("y")).alias(f))
-    moments = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(features, start=1):
-        m = F.col(f)
-        corr = F.when((m["x"] > 0) & (m["y"] > 0), m["xy"] / (m["x"] * m["y"]))
-        rows.append(F.struct(F.lit(f).alias("feature"), F.lit(i).alias("position"), corr.alias("correlation")))
-    return moments.select(F.inline(F.array(*rows))).orderBy("position")
+    place = {f: i for i, f in enumerate(features, start=1)}
+    y = F.col(target).cast("double")
+    parts = []
+    for some in _groups(features):
+        aggs = []
+        for f in some:
+            x = F.col(f).cast("double")
+            paired = x.isNotNull() & ~F.isnan(x) & y.isNotNull() & ~F.isnan(y)
+            one, other = F.when(paired, x), F.when(paired, y)
+            aggs.append(F.struct(F.covar_samp(one, other).alias("xy"), F.stddev_samp(one).alias("x"), F.stddev_samp(other).alias("y")).alias(f))
+        lines = []
+        for f in some:
+            m = F.col(f)
+            corr = F.when((m["x"] > 0) & (m["y"] > 0), m["xy"] / (m["x"] * m["y"]))
+            lines.append(F.struct(F.lit(f).alias("feature"), F.lit(place[f]).alias("position"), corr.alias("correlation")))
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*lines))))
+    return reduce(DataFrame.unionByName, parts).orderBy("position")
 
 
 def rank_features(correlations: DataFrame) -> DataFrame:

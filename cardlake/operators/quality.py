@@ -18,20 +18,59 @@ from cardlake.functions import columns as C
 from cardlake.functions.quantiles import approx_quantiles, exact_quantiles
 from cardlake.operators.cleaning import CLEAN_ROWS_SQL, sql_is_nan
 
-# Rules evaluated in one aggregate, so that generated code stays small.
-RULES_PER_PASS = 200
+# Checks evaluated in one aggregate, so that generated code stays small.
+CHECKS_PER_PASS = 200
 
 
 def _rows(items: list[Column]) -> Column:
     return F.inline(F.array(*items))
 
 
+def record_checks(columns: list[str]) -> list[tuple[str, str, Column]]:
+    """(check, subject, predicate) of the checks that judge each row alone; the predicate is true for violations.
+
+    NaN is a value, not NULL; a NULL or NaN amount, time or label violates nothing but the NULL check.
+    """
+    return [("null", c, F.col(c).isNull()) for c in columns] + [
+        ("range", "invalid_amount", F.col("Amount") < 0),
+        ("range", "invalid_time", F.col("Time") < 0),
+        ("invalid_class", "Class", ~F.col("Class").isin(*layout.VALID_CLASSES)),
+        ("nonpositive_amount", "Amount", F.col("Amount") <= 0),
+    ]
+
+
+def count_violations(df: DataFrame, checks: list[tuple[str, str, Column | None]]) -> DataFrame:
+    """(check, subject, violations) per check; violations are NULL where there is no predicate.
+
+    One scan serves up to ``CHECKS_PER_PASS`` checks.
+    """
+    parts = []
+    for at in range(0, len(checks), CHECKS_PER_PASS):
+        some = list(enumerate(checks[at : at + CHECKS_PER_PASS]))
+        counts = df.agg(*[(F.lit(None) if p is None else F.count_if(p)).cast("bigint").alias(f"_{k}") for k, (_, _, p) in some])
+        found = [F.struct(F.lit(c).alias("check"), F.lit(s).alias("subject"), F.col(f"_{k}").alias("violations")) for k, (c, s, _) in some]
+        parts.append(counts.select(_rows(found)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _only(df: DataFrame, check: str) -> DataFrame:
+    return count_violations(df, [c for c in record_checks(df.columns) if c[0] == check])
+
+
+def null_lines(counts: DataFrame) -> DataFrame:
+    """The NULL checks among ``counts`` as column_name and null_count."""
+    return counts.where(F.col("check") == "null").select(F.col("subject").alias("column_name"), F.col("violations").alias("null_count"))
+
+
+def issue_lines(counts: DataFrame, check: str) -> DataFrame:
+    """One check among ``counts`` as issue and count; an issue without a name of its own has the check's."""
+    issue = F.col("subject") if check == "range" else F.lit(check)
+    return counts.where(F.col("check") == check).select(issue.alias("issue"), F.col("violations").alias("count"))
+
+
 def null_report(df: DataFrame) -> DataFrame:
     """NULL count per column (NaN is a value), one row per column in table order."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
-    return counts.select(
-        _rows([F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("null_count")) for c in df.columns])
-    )
+    return null_lines(_only(df, "null"))
 
 
 def null_counts_wide(df: DataFrame) -> DataFrame:
@@ -102,31 +141,19 @@ def duplicate_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     )
 
 
-def _issue_rows(counts: DataFrame, issues: list[str]) -> DataFrame:
-    return counts.select(
-        _rows([F.struct(F.lit(i).alias("issue"), F.col(i).cast("bigint").alias("count")) for i in issues])
-    )
-
-
 def range_report(df: DataFrame) -> DataFrame:
     """invalid_amount (Amount < 0) and invalid_time (Time < 0), counted independently."""
-    counts = df.agg(
-        F.count_if(F.col("Amount") < 0).alias("invalid_amount"),
-        F.count_if(F.col("Time") < 0).alias("invalid_time"),
-    )
-    return _issue_rows(counts, ["invalid_amount", "invalid_time"])
+    return issue_lines(_only(df, "range"), "range")
 
 
 def invalid_class(df: DataFrame) -> DataFrame:
     """invalid_class: labels that are not NULL and not 0 or 1."""
-    counts = df.agg(F.count_if(~F.col("Class").isin(*layout.VALID_CLASSES)).alias("invalid_class"))
-    return _issue_rows(counts, ["invalid_class"])
+    return issue_lines(_only(df, "invalid_class"), "invalid_class")
 
 
 def nonpositive_amount(df: DataFrame) -> DataFrame:
     """nonpositive_amount: Amount <= 0 (NULL and NaN not counted)."""
-    counts = df.agg(F.count_if(F.col("Amount") <= 0).alias("nonpositive_amount"))
-    return _issue_rows(counts, ["nonpositive_amount"])
+    return issue_lines(_only(df, "nonpositive_amount"), "nonpositive_amount")
 
 
 def _types(spark: SparkSession, schema: T.StructType, name: str) -> DataFrame:
@@ -158,10 +185,9 @@ def outlier_report(df: DataFrame, accuracy: int = layout.COARSE_ACCURACY) -> Dat
     """amount_outliers: amounts strictly outside sketch 1st/99th percentile bounds."""
     amounts = _finite_amounts(df)
     bounds = approx_quantiles(amounts, "Amount", [("lo", 0.01), ("hi", 0.99)], accuracy)
-    counts = amounts.crossJoin(F.broadcast(bounds)).agg(
-        F.count_if((F.col("Amount") < F.col("lo")) | (F.col("Amount") > F.col("hi"))).alias("amount_outliers")
-    )
-    return _issue_rows(counts, ["amount_outliers"])
+    outside = (F.col("Amount") < F.col("lo")) | (F.col("Amount") > F.col("hi"))
+    counts = amounts.crossJoin(F.broadcast(bounds)).agg(F.count_if(outside).cast("bigint").alias("count"))
+    return counts.select(F.lit("amount_outliers").alias("issue"), "count")
 
 
 def outlier_report_exact(df: DataFrame) -> DataFrame:
@@ -216,9 +242,9 @@ def active_rules(rules: DataFrame) -> list[dict]:
 
 
 def business_rules(txn: DataFrame, rules: DataFrame) -> DataFrame:
-    """Violations and violation rate of every active rule; one pass over ``txn`` for each ``RULES_PER_PASS`` rules."""
+    """Violations and violation rate of every active rule; one pass over ``txn`` for each ``CHECKS_PER_PASS`` rules."""
     found = active_rules(rules)
-    parts = [_violations(txn, found[k : k + RULES_PER_PASS]) for k in range(0, len(found), RULES_PER_PASS)]
+    parts = [_violations(txn, found[k : k + CHECKS_PER_PASS]) for k in range(0, len(found), CHECKS_PER_PASS)]
     if not parts:
         return txn.sparkSession.createDataFrame([], "rule_id bigint, rule_name string, severity string, violations bigint, violation_rate double")
     return reduce(DataFrame.unionByName, parts)
@@ -353,30 +379,22 @@ def orphan_customers(txn: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def dq_summary(txn: DataFrame, rules: DataFrame) -> DataFrame:
-    """All checks on landed transactions as (check, subject, violations, status)."""
-    spark = txn.sparkSession
-    parts: list[DataFrame] = []
-
-    def part(df: DataFrame, check: str, subject: Column, value: Column) -> DataFrame:
-        return df.select(F.lit(check).alias("check"), subject.alias("subject"), value.cast("bigint").alias("violations"))
-
-    parts.append(part(null_report(txn), "null", F.col("column_name"), F.col("null_count")))
-    dup = duplicate_summary(txn).where(F.col("metric") == "duplicate_rows")
-    parts.append(part(dup, "duplicate", F.lit("rows"), F.col("value")))
-    parts.append(part(range_report(txn), "range", F.col("issue"), F.col("count")))
-    parts.append(part(invalid_class(txn), "invalid_class", F.lit("Class"), F.col("count")))
-    parts.append(part(nonpositive_amount(txn), "nonpositive_amount", F.lit("Amount"), F.col("count")))
-    schema = schema_report(spark, txn.schema)
-    parts.append(
-        part(schema, "schema", F.col("column_name"), F.when(F.col("status") == "MISMATCH", 1).otherwise(0))
-    )
-    parts.append(part(business_rules(txn, rules), "business_rule", F.col("rule_name"), F.col("violations")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """All checks on landed transactions as (check, subject, violations, status).
+
+    Row checks and rules share one scan; only the duplicate check, which shuffles, has its own.
+    """
+    dtypes = dict(txn.dtypes)
+    ruled = [("business_rule", r["rule_name"], _rule_violation(r, dtypes)) for r in active_rules(rules)]
+    duplicates = duplicate_summary(txn).where(F.col("metric") == "duplicate_rows")
+    mismatch = (F.col("status") == "MISMATCH").cast("bigint")
+    parts = [
+        count_violations(txn, record_checks(txn.columns) + ruled),
+        duplicates.select(F.lit("duplicate").alias("check"), F.lit("rows").alias("subject"), F.col("value").alias("violations")),
+        schema_report(txn.sparkSession, txn.schema).select(F.lit("schema").alias("check"), F.col("column_name").alias("subject"), mismatch.alias("violations")),
+    ]
     v = F.col("violations")
     status = F.when(v.isNull(), "unknown").when(v > 0, "fail").otherwise("pass")
-    return out.select("check", "subject", "violations", status.alias("status"))
+    return reduce(DataFrame.unionByName, parts).select("check", "subject", "violations", status.alias("status"))
 
 
 # Reference SQL (DuckDB dialect) over views named after the landed tables, used in tests.

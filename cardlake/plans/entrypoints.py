@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.operators import accounts, cleaning, marts, model, profiling, quality
+from cardlake.operators import accounts, cleaning, histories, marts, model, profiling, quality
 from cardlake.plans import jobs
 from cardlake.sources import exports
 from cardlake.sources import tables as S
@@ -522,3 +522,26 @@ def run_account_current(spark: SparkSession, source_dir: str) -> DataFrame:
     start = F.timestamp_seconds(F.lit(layout.CAPTURE_START_EPOCH_SECONDS))
     incremental.upsert_accounts(feed.where(F.col("updated_at") >= start), state, "feed-recent")
     return incremental.upsert_accounts(feed.where(~(F.col("updated_at") >= start)), state, "feed-earlier")
+
+
+# Transactions against their history --------------------------------------------------------
+
+
+def run_velocity_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each clean transaction with its customer's spending in the hour and the day before."""
+    return histories.velocity_features(_clean_staged(spark, source_dir, "velocity_features", tuple(histories.KEYS)))
+
+
+def run_silver_apply_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: one current record per transaction id; replaced versions go to a history table."""
+    folder = S.lake_dir(spark, source_dir, "silver_apply_corrections")
+    versions = S.write_parquet(histories.record_versions(S.card_txn(spark, source_dir)), f"{folder}/_versions")
+    current, replaced = histories.corrected_records(versions)
+    S.write_parquet(replaced, f"{folder}/history")
+    return S.write_parquet(current, f"{folder}/current")
+
+
+def run_silver_enrich_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: each clean transaction with the account version valid at its event time."""
+    rows = histories.with_account_state(_clean(spark, source_dir), S.card_accounts(spark, source_dir))
+    return S.write_parquet(rows, f"{S.lake_dir(spark, source_dir, 'silver_enrich_accounts')}/enriched")

@@ -79,3 +79,15 @@ def test_only_bounded_tables_are_broadcast(spark, sf0001):
     text = plan_text(E.run_trim_outliers(spark, sf0001))
     assert len(re.findall(r"^\(\d+\) BroadcastExchange", text, flags=re.M)) == 1
     assert "BroadcastNestedLoopJoin" in text
+
+
+def test_row_checks_and_rules_share_one_scan(spark, sf0001):
+    """The summary scans the transactions once for all row checks and rules, and once for duplicates."""
+    text = plan_text(quality.dq_summary(S.card_txn(spark, sf0001), S.quality_rules(spark, sf0001)))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 2
+
+
+def test_describe_keeps_one_row_per_record(spark, sf0001):
+    text = plan_text(E.run_profile_describe(spark, sf0001))
+    scans = text[: text.index("(1) Scan parquet")]
+    assert "Expand" not in scans and "SortMergeJoin" not in scans

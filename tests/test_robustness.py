@@ -54,7 +54,7 @@ def test_merge_takes_infinite_time(spark, tmp_path):
 
 def test_rules_beyond_one_pass(spark):
     names = "rule_id bigint, rule_name string, column_name string, rule_kind string, min_value double, max_value double, min_inclusive boolean, max_inclusive boolean, allowed_values array<int>, severity string, active boolean"
-    n = quality.RULES_PER_PASS + 3
+    n = quality.CHECKS_PER_PASS + 3
     rules = spark.createDataFrame([(k, f"r{k}", "x", "range", float(k), None, True, None, None, "warn", True) for k in range(n)], names)
     found = {r.rule_id: r.violations for r in quality.business_rules(spark.range(10).select(F.col("id").cast("double").alias("x")), rules).collect()}
     assert found == {k: min(k, 10) for k in range(n)}
