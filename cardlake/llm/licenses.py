@@ -1,7 +1,7 @@
 """Licence scan by sentence rules, in the way a reader recognises licence notices.
 
-Sentences are normalised and looked up among known licence sentences; the sequence of their
-identifiers is matched against ordered rules, the most specific first.
+Known licence sentences are found in the normalised text, however its lines are wrapped; the sequence of
+their identifiers is matched against ordered rules, the most specific first. SPDX lines name licences directly.
 """
 
 from __future__ import annotations
@@ -28,9 +28,11 @@ SENTENCES = {
         "licensed under the apache license version 2 0 the license",
         "this project is licensed under the apache license version 2 0",
         "released under the apache license version 2 0",
+        "the asf licenses this file to you under the apache license version 2 0 the license",
+        "the asf licenses this file to you under the apache license version 2 0",
     ],
     "ApacheComply": ["you may not use this file except in compliance with the license"],
-    "ApacheCopy": ["you may obtain a copy of the license at", "you may obtain a copy of the license at http www apache org licenses license 2 0"],
+    "ApacheCopy": ["you may obtain a copy of the license at", "you may obtain a copy of the license at http www apache org licenses license 2 0", "you may obtain a copy of the license at https www apache org licenses license 2 0"],
     "BsdGrant": [
         "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     ],
@@ -49,7 +51,7 @@ SENTENCES = {
         "released under the gnu general public license version 3",
     ],
     "Gpl2Notice": ["this work is licensed under the gnu general public license version 2", "licensed under the gnu general public license version 2"],
-    "GplFree": ["this program is free software"],
+    "GplFree": ["this program is free software", "this library is free software", "this file is free software"],
     "Gpl3OrLater": [
         "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license"
         " or at your option any later version"
@@ -58,6 +60,33 @@ SENTENCES = {
         "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license"
         " or at your option any later version"
     ],
+    "Gpl2Only": [
+        "you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation",
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 2 of the license",
+    ],
+    "Lgpl2OrLater": [
+        "you can redistribute it and or modify it under the terms of the gnu library general public license as published by the free software foundation either version 2 of the"
+        " license or at your option any later version"
+    ],
+    "Lgpl21OrLater": [
+        "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the"
+        " license or at your option any later version"
+    ],
+    "Lgpl3OrLater": [
+        "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the"
+        " license or at your option any later version"
+    ],
+    "Agpl3OrLater": [
+        "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the"
+        " license or at your option any later version"
+    ],
+    "MplNotice": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
+    "IscGrant": [
+        f"permission to use copy modify and {way} this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission"
+        " notice appear in all copies"
+        for way in ("distribute", "or distribute")
+    ],
+    "Unlicense": ["this is free and unencumbered software released into the public domain"],
     "CcByNotice": ["licensed under cc by 4 0", "this work is licensed under a creative commons attribution 4 0 international license"],
     "CcBySaNotice": ["licensed under cc by sa 4 0", "this work is licensed under a creative commons attribution sharealike 4 0 international license"],
     "CcByNcNotice": ["licensed under cc by nc 4 0", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"],
@@ -73,6 +102,14 @@ RULES = [
     ("Apache-2.0", ["ApacheNotice", "ApacheComply", "ApacheCopy"]),
     ("GPL-3.0-or-later", ["GplFree", "Gpl3OrLater"]),
     ("GPL-2.0-or-later", ["GplFree", "Gpl2OrLater"]),
+    ("GPL-2.0-only", ["GplFree", "Gpl2Only"]),
+    ("LGPL-2.0-or-later", ["GplFree", "Lgpl2OrLater"]),
+    ("LGPL-2.1-or-later", ["GplFree", "Lgpl21OrLater"]),
+    ("LGPL-3.0-or-later", ["GplFree", "Lgpl3OrLater"]),
+    ("AGPL-3.0-or-later", ["GplFree", "Agpl3OrLater"]),
+    ("MPL-2.0", ["MplNotice"]),
+    ("ISC", ["IscGrant"]),
+    ("Unlicense", ["Unlicense"]),
     ("Apache-2.0", ["ApacheNotice"]),
     ("MIT", ["MitNotice"]),
     ("MIT", ["MitTitle"]),
@@ -84,18 +121,34 @@ RULES = [
     ("CC0-1.0", ["CcZero"]),
 ]
 
-HINT = "(?i)licen[sc]|permi(t|ssion)|redistribut|copyright|free software|warrant|endorse"
-"""Every known sentence has one of these; texts without them need no splitting."""
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n|\n(?=[^\p{L}\n]{0,9}\p{Lu}\p{Ll})"
-"""White space after an end mark, an empty line, or a new line that begins like a sentence."""
+HINT = "(?i)licen[sc]|permi(t|ssion)|redistribut|copyright|free software|warrant|endorse|unencumbered"
+"""Every known sentence has one of these; texts without them need no search."""
+SENTENCE_END = r"(?<=[.!?:;])\s+|\n[^\p{L}\p{N}\n]*(?=\n)|\n(?=[^\p{L}\n]{0,9}\p{Lu}\p{Ll})"
+"""White space after an end mark, a line without words, or a new line that begins like a sentence."""
+SPDX_NAME = "[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?"
+SPDX_LINE = rf"(?i:SPDX-License-Identifier):[ \t]*(\(*{SPDX_NAME}\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*{SPDX_NAME}\)*)*)"
 
 
 def sentence_ids(text: Column) -> Column:
-    """The identifiers of the known sentences of a text, in order."""
-    known = F.create_map(*[F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)])
-    plain = lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))
-    hinted = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(HINT))
-    return F.filter(F.transform(hinted, lambda s: F.element_at(known, plain(s))), lambda name: name.isNotNull())
+    """The identifiers of the known sentences of a text, in order.
+
+    A known sentence begins and ends where a sentence may; inside it such places do not matter,
+    because a wrapped line can begin with a capital and a notice can have semicolons.
+    """
+    forms = {form: name for name, some in SENTENCES.items() for form in some}
+    known = F.create_map(*[F.lit(x) for pair in forms.items() for x in pair])
+    longest_first = "|".join(form.replace(" ", "[ |]") for form in sorted(forms, key=len, reverse=True))
+    marked = F.regexp_replace(F.lower(F.regexp_replace(text, SENTENCE_END, "\x01")), "[^a-z0-9\x01]+", " ")
+    plain = F.regexp_replace(F.concat(F.lit("\x01"), marked, F.lit("\x01")), "[ \x01]*\x01[ \x01]*", "|")
+    found = F.regexp_extract_all(plain, F.lit(rf"(?<=\|)({longest_first})(?=\|)"), F.lit(1))
+    return F.transform(found, lambda s: F.element_at(known, F.translate(s, "|", " ")))
+
+
+def spdx_names(text: Column) -> Column:
+    """The licences that the SPDX lines of a text name, without exceptions to them."""
+    lines = F.array_join(F.regexp_extract_all(text, F.lit(SPDX_LINE), F.lit(1)), " AND ")
+    names = F.regexp_extract_all(F.regexp_replace(lines, rf"\sWITH\s+{SPDX_NAME}", ""), F.lit(f"({SPDX_NAME})"), F.lit(1))
+    return F.filter(names, lambda name: ~name.isin("AND", "OR"))
 
 
 def match_rules(ids: Column) -> Column:
@@ -114,7 +167,9 @@ def scan(docs: DataFrame) -> DataFrame:
     """The licences stated in every document (doc_id, text; other columns are ignored).
 
     Returns doc_id, licenses and sentences (identifiers in order, repeats included) for documents with at
-    least one known licence sentence; equal rows are reported each. NULL and empty texts have none.
+    least one known licence sentence or SPDX line; equal rows are reported each. NULL and empty texts have none.
     """
-    hinted = docs.where(F.col("text").rlike(HINT)).select("doc_id", sentence_ids(F.col("text")).alias("sentences"))
-    return hinted.where(F.size("sentences") > 0).select("doc_id", match_rules(F.col("sentences")).alias("licenses"), "sentences")
+    text = F.col("text")
+    hinted = docs.where(text.rlike(HINT)).select("doc_id", sentence_ids(text).alias("sentences"), spdx_names(text).alias("spdx"))
+    stated = hinted.where((F.size("sentences") > 0) | (F.size("spdx") > 0))
+    return stated.select("doc_id", F.array_union(match_rules(F.col("sentences")), F.col("spdx")).alias("licenses"), "sentences")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -194,6 +195,34 @@ def test_license_rules(spark):
     assert found == {0: ["MIT"], 1: ["MIT", "CC-BY-NC-4.0"]}
 
 
+def test_official_notices_in_any_line_wrap(spark):
+    free = "{} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    asf = (
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE file distributed with this work for additional information"
+        " regarding copyright ownership. The ASF licenses this file to you under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with"
+        " the License. You may obtain a copy of the License at"
+    )
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+    notices = {
+        free.format("This program", ";", "General Public License", ";", "2"): ["GPL-2.0-or-later"],
+        free.format("This program", ":", "General Public License", ",", "3"): ["GPL-3.0-or-later"],
+        free.format("This library", ";", "Lesser General Public License", ";", "2.1"): ["LGPL-2.1-or-later"],
+        free.format("This program", ":", "Affero General Public License", ",", "3"): ["AGPL-3.0-or-later"],
+        asf: ["Apache-2.0"],
+        isc: ["ISC"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at": ["MPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0": ["MIT", "Apache-2.0", "GPL-2.0-only"],
+    }
+    cases = []
+    for notice, expected in notices.items():
+        for width in (1000,) if "SPDX" in notice else (30, 47, 60, 72, 1000):
+            lines = textwrap.wrap(notice, width)
+            cases += [("\n".join(lines), expected), ("/*\n * Copyright 2020 Somebody\n *\n" + "".join(f" * {x}\n" for x in lines) + " */", expected)]
+    found = {r.doc_id: r.licenses for r in licenses.scan(spark.createDataFrame([(k, t) for k, (t, _) in enumerate(cases)], "doc_id long, text string")).collect()}
+    assert found == {k: expected for k, (_, expected) in enumerate(cases)}
+
+
 def test_transcript_roles(spark):
     # Made-up chats with different markers, one turn without a marker.
     chats = ["User: Hi, who are you?\n\nAssistant: A helper.\nAt your service.\n\nUser: Thanks.", "Q: Why?\n\nBecause it is so.\n\nQ: Really?\n\nA: Yes.", None, " \n"]
