@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ ASIDE_NAMES = set(
     "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice notices alert popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs"
     " header footer masthead sidebar aside comment comments respond disqus related share sharing social newsletter subscribe login search pagination".split()
 )
-"""Words in an element's class, id or role that mark it as such a part."""
+"""Words in an element's class, id or role that mark it as such a part, unless it holds the page's content."""
 WHOLE = {"html", "body", "main", "article"}
 ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -32,25 +33,32 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、]")
 
 
 class Page(HTMLParser):
-    """Elements in page order with their parents, and the blocks of text outside asides."""
+    """Elements in page order with their parents, and the blocks of text outside the ``ASIDE`` elements.
+
+    A block has its element, the innermost element around it that is named like an aside (0 for none), and its text.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.last, self.paths = ["#root"], [0], [0], [0]
         self.known: dict[tuple[int, str], int] = {}
         self.open, self.counts, self.hidden = [0], Counter(), 0
-        self.blocks: list[tuple[int, str]] = []
+        self.blocks: list[tuple[int, int, str]] = []
         self.parts: list[str] = []
         self.holder = 0
+        self.named, self.named_in, self.articles = [0], {}, []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((self.holder, text))
+            self.blocks.append((self.holder, self.named[-1], text))
         self.parts = []
 
     def shut(self) -> None:
         element = self.open.pop()
+        if self.named[-1] == element > 0:
+            self.end_block()
+            self.named.pop()
         self.last[element] = len(self.tags) - 1
         self.counts[self.tags[element]] -= 1
         if self.hidden == element:
@@ -74,11 +82,19 @@ class Page(HTMLParser):
         self.paths.append(self.known.setdefault((self.paths[above], tag), len(self.known) + 1))
         self.open.append(element)
         self.counts[tag] += 1
-        if not self.hidden and tag not in WHOLE:
+        if self.hidden:
+            return
+        if tag in ASIDE:
+            self.end_block()
+            self.hidden = element
+        elif tag not in WHOLE:
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-            if tag in ASIDE or names and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)):
+            if names and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)):
                 self.end_block()
-                self.hidden = element
+                self.named_in.setdefault(self.named[-1], []).append(element)
+                self.named.append(element)
+        elif tag in ("main", "article"):
+            self.articles.append((element, self.named[-1]))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -113,19 +129,54 @@ def content_blocks(paths: np.ndarray, texts: list[str]) -> np.ndarray:
     return score >= max(score.mean() - score.std(), 0.1 * score.max())
 
 
+def shown_parts(page: Page) -> set[int]:
+    """The elements named like asides that are wrappers of the page's content, and 0 for the page itself.
+
+    From the outside in, such an element is a wrapper if it holds more content than all that is shown already and at least
+    a tenth of the page's. It is none beside the page's only main or article element, or beside one of several with a quarter
+    as much text.
+    """
+    chosen = content_blocks(np.array(page.paths)[[h for h, _, _ in page.blocks]], [t for _, _, t in page.blocks])
+    content, text = [0] * (len(page.tags) + 1), [0] * (len(page.tags) + 1)
+    for (holder, _, words), is_content in zip(page.blocks, chosen):
+        content[holder + 1] += len(words) * bool(is_content)
+        text[holder + 1] += len(words)
+    content, text = list(accumulate(content)), list(accumulate(text))
+    inside = lambda element, sums=content: sums[page.last[element] + 1] - sums[element]
+
+    def beside_article(element: int) -> bool:
+        sizes, end = [], 0
+        for article, around in page.articles:
+            if around in shown and article > end and not article < element <= page.last[article] and inside(article, text):
+                sizes.append(inside(article, text))
+                end = page.last[article]
+        return len(sizes) == 1 or any(4 * size >= inside(element, text) for size in sizes)
+
+    shown, level = {0}, page.named_in.get(0, [])
+    visible = content[-1] - sum(map(inside, level))
+    while level:
+        wrappers = [e for e in level if inside(e) > visible and 10 * inside(e) >= content[-1] and not beside_article(e)]
+        shown.update(wrappers)
+        level = [e for w in wrappers for e in page.named_in.get(w, [])]
+        visible += sum(map(inside, wrappers)) - sum(map(inside, level))
+    return shown
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the page's main part, one per line; white space inside a block is one space.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
-    are left out. NULL, empty and text-free pages give an empty string; broken markup is read as far as it goes.
+    are left out; an element that is only named like one of these stays if it holds the page's content. NULL, empty and text-free pages give an empty string; broken markup is read as far as it goes.
     """
     page = Page()
     page.feed(html or "")
     page.close()
-    if not page.blocks:
+    shown = shown_parts(page) if any(named for _, named, _ in page.blocks) else {0}
+    blocks = [(h, t) for h, named, t in page.blocks if named in shown]
+    if not blocks:
         return ""
-    holders = np.array([h for h, _ in page.blocks])
-    texts = [t for _, t in page.blocks]
+    holders = np.array([h for h, _ in blocks])
+    texts = [t for _, t in blocks]
     chosen = content_blocks(np.array(page.paths)[holders], texts)
     inside = [0] * len(page.tags)
     for holder, text, is_content in zip(holders.tolist(), texts, chosen):

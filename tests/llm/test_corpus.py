@@ -171,6 +171,17 @@ def test_main_text():
     assert html.main_text("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_wrappers_named_like_asides_keep_their_text():
+    story = "".join(f"<p>Sentence {k} of the story, which is long enough, ends here.</p>" for k in range(6))
+    text = "\n".join(f"Sentence {k} of the story, which is long enough, ends here." for k in range(6))
+    side = '<div class="sidebar"><ul><li>Link</li><li>Other link</li></ul></div>'
+    comments = '<div id="comments">' + "<p>A reader comment, as long as a paragraph of the story, or longer.</p>" * 9 + "</div>"
+    for start in ('<div class="with-sidebar">', '<div id="page" class="has-header"><div class="header">Site</div>', '<div class="search-result">'):
+        assert html.main_text(f"<body>{start}<div>{story}</div>{side}</div><div>Imprint</div></body>") == text
+        assert html.main_text(f"<body>{start}<article>{story}</article>{side}{comments}</div></body>") == text
+    assert html.main_text(f'<body><div class="cookie-notice">We use cookies.</div><div class="with-sidebar">{story}</div></body>') == text
+
+
 def test_url_rules(spark):
     cases = {
         "http://WWW.Example.com/en/1?x": ("www.example.com", "/en/1", "www.example.com/en/"),
