@@ -32,7 +32,11 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]{4,}+")
+CANDIDATE = re.compile(
+    r"(?<!\w)[+(]{0,3}+[0-9]++(?:(?:[ .-]|\)[ .-]?|[ .-]?\()[0-9]++)+(?![\w@])"
+    r"|(?<!\w)(?<![^\W\d_]['’-])(?=\w)[^\W\d_]*+(?:['’-][^\W\d_]++)*+\S*\w"
+)
+"""Digit groups joined by blanks, dots, hyphens or brackets, and every token but plain words, which no kind can look like."""
 WORD = re.compile(r"[^\W\d_]+")
 
 SPANS = "array<struct<kind: int, start: int, end: int>>"
@@ -82,13 +86,11 @@ def _words(text: str, at: int, way: int) -> list[str]:
 def mentions(text: str) -> tuple[list[dict], list[dict]]:
     """The formatted identifiers, and these with other identifier-like tokens (kind -1) in their contexts."""
     found = formatted(text)
-    taken = sorted((start, end) for _, start, end in found)
-    other, k = [], 0
-    for m in CANDIDATE.finditer(text):
-        while k < len(taken) and taken[k][1] <= m.start():
-            k += 1
-        if k == len(taken) or taken[k][0] >= m.end():
-            other.append((-1, m.start(), m.end()))
+    other, free = [], 0
+    for start, end in [*sorted((start, end) for _, start, end in found), (len(text), len(text))]:
+        if start > free:
+            other += [(-1, m.start(), m.end()) for m in CANDIDATE.finditer(text, free, start)]
+        free = max(free, end)
     spans = [{"kind": k, "start": s, "end": e} for k, s, e in found]
     return spans, [{"kind": k, "start": s, "end": e, "value": text[s:e].lower(), "patterns": patterns(text, s, e)} for k, s, e in found + other]
 

@@ -162,6 +162,19 @@ def test_contexts_discover_identifiers(spark):
     assert masked[5].text == "please call us at <phone> after noon" and masked[5].n_chars == 36 and masked[7].text is None
 
 
+def test_contexts_discover_identifiers_of_any_form(spark):
+    # Made-up numbers and addresses: known ones in two contexts, others in forms that no format covers.
+    known = [f"{w} please call us at +1 (555) 010-{k}234 after noon" for k, w in enumerate("abcdefghi")]
+    known += [f"{w} now write to me via {w}{w}@example.com for more news" for w in "abcdefghi"]
+    phones = ["555 010 9999", "030.123.4567", "(555) 010-9999", "5550199"]
+    emails = ["jane@localhost", "jane.doe[at]example.com"]
+    texts = known + [f"please call us at {x} after noon" for x in phones] + [f"now write to me via {x} for more news" for x in emails] + ["a well-known, plain text### with 12 words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r.text for r in identifiers.mask_identifiers(docs).orderBy("doc_id").collect()][len(known) :]
+    assert masked == ["please call us at <phone> after noon"] * 4 + ["now write to me via <email> for more news"] * 2 + texts[-1:]
+    assert [m["value"] for m in identifiers.mentions("555 010 9999 10.0.0.1 well-known it's end.")[1]] == ["10.0.0.1", "555 010 9999"]
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body><header>Site</header><nav><a>Menu</a></nav><div class="cookie-notice">We use cookies.</div>
     <article><h1>Head &amp; line</h1><p>One, <b>two</b>  three.<p>Four.<br>Five.<script>var x="</p>";</script></article>
