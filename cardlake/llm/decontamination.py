@@ -3,7 +3,8 @@
 By the q-gram lemma, a passage of n characters that occurs with at most e edits shares at least
 n + 1 - q * (e + 1) of its q-grams with the document, all within e + 1 neighbouring diagonals
 (position in the document minus position in the passage). Shared q-grams are counted per passage in
-overlapping diagonal bands; bands that reach the bound are verified by a banded alignment.
+overlapping diagonal bands; bands that reach the bound are verified by a banded alignment. Short
+passages have too few q-grams for this and are found by exact match at word boundaries.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from cardlake.llm.text import Block, blocks
 Q = 12
 EDIT_RATE = 0.05
 LEAST_CHARS = 32
-"""Shorter passages (after normalising) can stand in any text by chance and are not searched."""
+"""Shorter passages (after normalising) must occur without edits, as whole words."""
 INDEX_CHARS = 2_000_000
 """Benchmark text that one pass over the documents searches for; a longer benchmark takes more passes."""
 FILTER_BITS = 22
@@ -85,6 +86,12 @@ class PassageIndex:
         self.edits = np.minimum((edit_rate * self.size).astype(np.int64), self.size // Q - 1)
         self.bound = self.size + 1 - Q * (self.edits + 1)
         used = [k for k in range(len(self.texts)) if self.size[k] >= LEAST_CHARS]
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for length in np.unique(self.size[(self.size > 0) & (self.size < LEAST_CHARS)]).tolist():
+            items = np.flatnonzero(self.size == length)
+            whole = np.concatenate([Block(self.texts[k], np.array([0, length])).hashes(np.array([0]), np.array([length])) for k in items])
+            order = np.argsort(whole, kind="stable")
+            self.short[length] = whole[order], items[order]
         grams = [Block(self.texts[k], np.array([0, self.size[k]])).windows(Q) for k in used]
         empty = [np.zeros(0, np.uint64)]
         hashes = np.concatenate(grams or empty)
@@ -120,12 +127,30 @@ class PassageIndex:
             item = key >> 40
             yield item, (key & ((1 << 40) - 1)) * (int(self.edits[item]) + 1) - longest
 
+    def _whole(self, norm: Block) -> Iterator[tuple[int, int, int, int]]:
+        """(text, passage, start, end) of the first occurrence of each short passage in each text of a normalised block."""
+        if not self.short:
+            return
+        gap = (norm.codes == 32) | (norm.codes == 0)
+        words = np.flatnonzero(~gap & np.concatenate(([True], gap[:-1])))
+        for length, (hashes, items) in self.short.items():
+            at = words[words + length < len(gap)]
+            at = at[gap[at + length]]
+            found = norm.hashes(at, at + length)
+            low, high = np.searchsorted(hashes, found), np.searchsorted(hashes, found, "right")
+            at, low, high = at[low < high], low[low < high], high[low < high]
+            text = np.searchsorted(norm.starts, at, "right") - 1
+            first = np.unique(text * len(hashes) + low, return_index=True)[1]
+            for k in first.tolist():
+                for item in items[low[k] : high[k]].tolist():
+                    yield int(text[k]), item, int(at[k]), int(at[k]) + length
+
     def search(self, texts: Sequence[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
         """(text number, passage number, start, end, edits) of the best occurrence of each passage in each text."""
         before = 0
         for block in blocks(texts):
             norm, came = normalised(block)
-            best: dict[tuple[int, int], tuple[int, int, int]] = {}
+            best: dict[tuple[int, int], tuple[int, int, int]] = {(text, item): (0, start, end) for text, item, start, end in self._whole(norm)}
             for item, diagonal in self._bands(norm.windows(Q)):
                 low, high = diagonal, diagonal + 2 * int(self.edits[item]) + 2 + int(self.size[item])
                 text = int(np.searchsorted(norm.starts, max(low, 0), "right")) - 1
@@ -159,7 +184,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -
     Case, punctuation and white space do not count. Returns doc_id, item_id, start and end (code
     points of the text) and edits of the best occurrence of each passage in each row of
     ``docs`` (doc_id, text). NULL and empty texts hold nothing; passages under ``LEAST_CHARS``
-    characters are not searched; equal rows are reported each. Documents without a leak have no row.
+    characters must occur exactly, as whole words; equal rows are reported each. Documents without a leak have no row.
     """
     ids = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}"
     schema = f"{ids}, start int, end int, edits int"

@@ -119,6 +119,16 @@ def test_leaks_with_edits(spark):
     assert [r.doc_id for r in decontamination.drop_leaks(docs, benchmark).orderBy("doc_id").collect()] == [2, 3, 4, 5]
 
 
+def test_short_passages_match_whole_words(spark):
+    texts = ["He asked: what is the  capital of FRANCE? Nobody knew what is the capital of France.", "What is the capital of Frances?", "Somewhat is the capital of France", "Name it", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, "what is the capital of France"), (3, "name it!"), (4, "?!"), (5, ""), (6, None)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (texts[r.doc_id][r.start : r.end], r.edits) for r in decontamination.leaks(docs, benchmark).collect()}
+    question = ("what is the  capital of FRANCE", 0)
+    assert found == {(0, 1): question, (0, 2): question, (3, 3): ("Name it", 0)}
+    assert [r.doc_id for r in decontamination.drop_leaks(docs, benchmark).orderBy("doc_id").collect()] == [1, 2, 4, 5]
+
+
 def test_quality_on_held_out_texts(spark):
     pick = random.Random(4)
     word = lambda: "".join(pick.choices("abcdefg", k=5))
