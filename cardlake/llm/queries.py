@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import decontamination, html, identifiers, licenses, mixing, perplexity, quality, simhash, urls
+from cardlake.llm import decontamination, html, identifiers, languages, licenses, mixing, perplexity, quality, simhash, urls
 from cardlake.sources.tables import read_table
 
 
@@ -61,3 +61,11 @@ def find_identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(identifiers.KINDS)]
     digest = F.sha2(identifiers.listed(F.col("spans")), 256).alias("base_sha256")
     return rows.select("doc_id", *counts, digest, identifiers.listed(F.concat("spans", "found")).alias("spans"))
+
+
+def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's main language, learned from three of four folds; the fourth is held out."""
+    docs = read_table(spark, source_dir, "documents")
+    held_out = quality.in_fold(F.col("doc_id"), 2, 4)
+    rows = languages.identify(docs, languages.train(docs.where(~held_out)))
+    return rows.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("share").alias("score"))
