@@ -201,8 +201,8 @@ def outlier_report_exact(df: DataFrame) -> DataFrame:
     )
 
 
-def _rule_violation(rule: dict, dtypes: dict[str, str]) -> Column | None:
-    """A predicate true for violating rows, or None when the column is absent."""
+def rule_violation(rule: dict, dtypes: dict[str, str]) -> Column | None:
+    """A predicate true for violating rows, or None when the column is absent. No value violates a NULL set."""
     name = rule["column_name"]
     if name not in dtypes:
         return None
@@ -225,8 +225,9 @@ def _rule_violation(rule: dict, dtypes: dict[str, str]) -> Column | None:
             out = out | p
         return out & not_nan
     if kind == "in_set":
-        allowed = list(rule["allowed_values"] or [])
-        return ~c.isin(*allowed) & not_nan
+        if rule["allowed_values"] is None:
+            return F.lit(False)
+        return ~c.isin(*rule["allowed_values"]) & not_nan
     if kind == "not_null":
         return c.isNull()
     if kind == "finite":
@@ -254,7 +255,7 @@ def _violations(txn: DataFrame, rule_list: list[dict]) -> DataFrame:
     dtypes = dict(txn.dtypes)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, r in enumerate(rule_list):
-        pred = _rule_violation(r, dtypes)
+        pred = rule_violation(r, dtypes)
         aggs.append((F.count_if(pred) if pred is not None else F.lit(None)).cast("bigint").alias(f"_r{i}"))
     return txn.agg(*aggs).select(
         _rows(
@@ -384,7 +385,7 @@ def dq_summary(txn: DataFrame, rules: DataFrame) -> DataFrame:
     Row checks and rules share one scan; only the duplicate check, which shuffles, has its own.
     """
     dtypes = dict(txn.dtypes)
-    ruled = [("business_rule", r["rule_name"], _rule_violation(r, dtypes)) for r in active_rules(rules)]
+    ruled = [("business_rule", r["rule_name"], rule_violation(r, dtypes)) for r in active_rules(rules)]
     duplicates = duplicate_summary(txn).where(F.col("metric") == "duplicate_rows")
     mismatch = (F.col("status") == "MISMATCH").cast("bigint")
     parts = [

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.operators import accounts, cleaning, histories, marts, model, profiling, quality
+from cardlake.operators import accounts, cleaning, histories, marts, model, profiling, quality, rule_history
 from cardlake.plans import jobs
 from cardlake.sources import exports
 from cardlake.sources import tables as S
@@ -285,6 +285,11 @@ def run_dq_business_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.business_rules(S.card_txn(spark, source_dir), S.quality_rules(spark, source_dir))
 
 
+def run_dq_rule_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of each rule version by landing date, next to what the version before it would have reported."""
+    return rule_history.rule_history(S.card_txn(spark, source_dir), S.read_table(spark, source_dir, "rule_changes"))
+
+
 def run_dq_fraud_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Elapsed hours whose fraud count departs from the overall rate by more than three sigmas."""
     return quality.fraud_anomalies(_clean_staged(spark, source_dir, "dq_fraud_anomalies", ("Time", "Class")))

@@ -1,4 +1,8 @@
-"""Table locations, readers and replace-on-write sinks.
+"""Table locations, readers and sinks that replace a table without disturbing its readers.
+
+A table's folder holds one subfolder per version, numbered in the order of writing. The current version is the last
+one that was written whole, so a stopped write changes nothing, and results that still read an earlier version keep it. A version that the
+same application replaced is removed when the application ends; older ones stay until whoever owns the folder removes them.
 
 Job outputs live under a lake folder inside the shared folder the session names in
 ``spark.checkpoint.dir``: on a cluster that is a shared file system every executor sees.
@@ -17,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _LOCAL_FALLBACK: dict[str, str] = {}
+_VERSION = re.compile(r"v(\d{9,})-[0-9a-f]{12}$")
+# By table the version that this application wrote last.
+_LAST_WRITTEN: dict[str, str] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -68,19 +75,65 @@ def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "quality_rules")
 
 
+def _file_system(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def _versions(spark: SparkSession, path: str, whole: bool) -> list[str]:
+    """Names of a table's versions in order; with ``whole`` only those whose write was finished."""
+    system, folder = _file_system(spark, path)
+    if not system.exists(folder):
+        return []
+    names = sorted(name for name in (entry.getPath().getName() for entry in system.listStatus(folder)) if _VERSION.match(name))
+    return [n for n in names if not whole or system.exists(_file_system(spark, f"{path}/{n}/_SUCCESS")[1])]
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """The folder for the next version of the table at ``path``. It becomes current once Spark has written it whole."""
+    last = max((int(_VERSION.match(n)[1]) for n in _versions(spark, path, whole=False)), default=0)
+    return f"{path}/v{last + 1:09d}-{uuid.uuid4().hex[:12]}"
+
+
+def _written(spark: SparkSession, path: str, version: str) -> None:
+    """Note a finished version; the one that this application wrote before it goes when the application ends."""
+    old = _LAST_WRITTEN.get(path)
+    if old is not None:
+        system, folder = _file_system(spark, old)
+        system.deleteOnExit(folder)
+    _LAST_WRITTEN[path] = version
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the table's current version; None if there is no table."""
+    names = _versions(spark, path, whole=True)
+    return f"{path}/{names[-1]}" if names else None
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a Parquet table. What is read stays the same when the table is replaced."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no table at {path}")
+    return spark.read.parquet(version)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return the table as written."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
+    version = new_version(df.sparkSession, path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(version)
+    _written(df.sparkSession, path, version)
+    reader = df.sparkSession.read
+    return reader.parquet(version) if partition_by else reader.schema(df.schema).parquet(version)
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the CSV table at ``path`` (part files with a header row) and return it as written."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return read_csv(df.sparkSession, path, df.schema)
+    version = new_version(df.sparkSession, path)
+    df.write.option("header", True).csv(version)
+    _written(df.sparkSession, path, version)
+    return read_csv(df.sparkSession, version, df.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -97,7 +150,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 def write_json(df: DataFrame, path: str) -> None:
     """Replace the JSON-lines table at ``path``."""
-    df.write.mode("overwrite").json(path)
+    version = new_version(df.sparkSession, path)
+    df.write.json(version)
+    _written(df.sparkSession, path, version)
 
 
 def add_lineage(df: DataFrame, source_file=None, ingestion_ts=None) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["card_txn", "txn_csv_lines", "card_accounts", "quality_rules"]
+TABLES = ["card_txn", "txn_csv_lines", "card_accounts", "quality_rules", "rule_changes"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -38,8 +38,9 @@ def test_dq_suite_reports_are_csv_with_headers(spark, sf0001, tmp_path):
     lines, written = jobs.dq_suite(silver, str(tmp_path / "reports"))
     reports = {r["report"] for r in lines.collect()}
     assert reports == set(jobs.REPORTS)
-    part = [f for f in os.listdir(tmp_path / "reports" / "range_report") if f.endswith(".csv")][0]
-    with open(tmp_path / "reports" / "range_report" / part) as fh:
+    folder = S.current_version(spark, str(tmp_path / "reports" / "range_report"))
+    part = [f for f in os.listdir(folder) if f.endswith(".csv")][0]
+    with open(os.path.join(folder, part)) as fh:
         assert fh.readline().strip() == "issue,count"
     schema = {r["subject"]: r["value"] for r in lines.where("report = 'schema_report'").collect()}
     assert set(schema.values()) == {"OK"}

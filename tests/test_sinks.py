@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake.operators import profiling
+from cardlake.plans import entrypoints
 from cardlake.sources import tables as S
 
 SCHEMA = T.StructType([T.StructField("Time", T.DoubleType()), T.StructField("Amount", T.DoubleType())])
@@ -19,6 +20,29 @@ def test_parquet_overwrite_keeps_only_second_write(spark, tmp_path):
     assert sorted(r["x"] for r in again.collect()) == [0, 1, 2]
 
 
+def test_readers_keep_their_version_and_stopped_writes_change_nothing(spark, tmp_path):
+    path = str(tmp_path / "t")
+    assert S.current_version(spark, path) is None
+    first = S.write_parquet(spark.range(10), path)
+    stopped = S.new_version(spark, path)
+    spark.range(5).write.parquet(stopped)
+    (tmp_path / "t" / stopped.rsplit("/", 1)[1] / "_SUCCESS").unlink()
+    assert S.read_current(spark, path).count() == 10
+    second = S.write_parquet(spark.range(3), path)
+    assert (first.count(), second.count(), S.read_current(spark, path).count()) == (10, 3, 3)
+
+
+REWRITTEN = ["trim_outliers", "normalize_amount", "fraud_stats", "dq_range_report", "dq_summary", "silver_clean", "gold_publish", "account_history"]
+
+
+@pytest.mark.parametrize("name", REWRITTEN)
+def test_a_result_stays_readable_after_the_same_report_runs_again(spark, sf0001, name):
+    run = getattr(entrypoints, f"run_{name}")
+    first = run(spark, sf0001)
+    again = run(spark, sf0001).count()
+    assert first.count() == again
+
+
 def test_csv_round_trip_and_overwrite(spark, tmp_path):
     path = str(tmp_path / "c")
     df = spark.createDataFrame([(1.0, 2.5), (3.0, None)], SCHEMA)
