@@ -83,15 +83,17 @@ def exact_quantiles(
     probs: list[tuple[str, float]],
     by: list[str] | tuple[str, ...] = (),
     ranges: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact, never interpolated percentiles: for each (name, p) the smallest value v with at
     least p*n of the group's n values <= v. NULL and NaN values are ignored.
 
-    With no ``by`` the result is one row, NULL percentiles when there are no values.
+    With no ``by`` the result is one row, NULL percentiles when there are no values. ``weight`` names a
+    column that says how often each row's value counts.
     """
     by = list(by)
     v = F.col(value_col)
-    counted = df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("_w"))
+    counted = df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*by, value_col).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_w"))
     # The value counts feed three steps (cut points, range totals, running counts); a
     # reliable checkpoint computes them once and cuts the lineage back to the source.
     counted = reliable_checkpoint(counted)

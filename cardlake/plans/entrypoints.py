@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.operators import accounts, cleaning, histories, marts, model, profiling, quality, rule_history
+from cardlake import layout
+from cardlake.operators import accounts, cleaning, drift, histories, marts, model, profiling, quality, rule_history
 from cardlake.plans import jobs
 from cardlake.sources import exports
 from cardlake.sources import tables as S
 
+MODEL_COLUMNS = (*layout.PROFILE_FEATURES, "Class")
+
 
 def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.clean_rows(S.card_txn(spark, source_dir))
@@ -26,6 +29,11 @@ def _clean_staged(spark: SparkSession, source_dir: str, job: str, columns: tuple
     return S.write_parquet(_clean(spark, source_dir).select(*columns), f"{S.lake_dir(spark, source_dir, job)}/_clean_rows")
 
 
+def _export_records(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
+    """The loadable records of the export files, parsed once and stored under the job's lake folder."""
+    return S.write_parquet(exports.bronze_records(S.txn_csv_lines(spark, source_dir)), f"{S.lake_dir(spark, source_dir, job)}/_records")
+
+
 def _gold(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
     return S.write_parquet(df, f"{S.lake_dir(spark, source_dir, 'gold')}/{name}")
 
@@ -397,12 +405,28 @@ def run_feature_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_fraud_logistic_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weights of an L2-regularised logistic fraud model on standardised features."""
-    return model.logistic_weights(_clean(spark, source_dir))
+    return model.logistic_weights(_clean_staged(spark, source_dir, "fraud_logistic_weights", MODEL_COLUMNS))
 
 
 def run_fraud_model_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     """ROC AUC of that model's scores on the clean rows."""
-    return model.model_auc(_clean(spark, source_dir))
+    return model.model_auc(_clean_staged(spark, source_dir, "fraud_model_auc", MODEL_COLUMNS))
+
+
+def run_fraud_score_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: store the fraud model fitted on the landed history, then score the newly exported transactions with it."""
+    folder = S.lake_dir(spark, source_dir, "fraud_score_exports")
+    clean = _clean_staged(spark, source_dir, "fraud_score_exports", MODEL_COLUMNS)
+    S.write_parquet(model.fit_scorer(clean).coalesce(1), f"{folder}/model")
+    score = model.fraud_probability(S.read_current(spark, f"{folder}/model"))
+    records = model.unscored_records(_export_records(spark, source_dir, "fraud_score_exports"))
+    return S.write_parquet(records.select("txn_id", "customer_id", "Time", "Amount", score.alias("score")), f"{folder}/scores")
+
+
+def run_feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each feature's distribution in each new export file departs from the landed history."""
+    history = _clean_staged(spark, source_dir, "feature_drift", tuple(layout.PROFILE_FEATURES))
+    return drift.feature_drift(history, drift.clean_by_file(_export_records(spark, source_dir, "feature_drift")))
 
 
 # Accounts ---------------------------------------------------------------------------------
@@ -519,7 +543,6 @@ def run_account_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the account feed in two batches, newest versions first, into the current table."""
     from pyspark.sql import functions as F
 
-    from cardlake import layout
     from cardlake.plans import incremental
 
     feed = S.card_accounts(spark, source_dir)
