@@ -520,6 +520,14 @@ def run_bronze_append_files(spark: SparkSession, source_dir: str, runs: int = 3)
     return incremental.append_new_files(lines, state, f"run-{runs + 1}")
 
 
+def run_bronze_recover_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: load the export files that bronze rejects for their layout, matching columns by header name."""
+    from cardlake.plans import incremental
+
+    state = S.lake_dir(spark, source_dir, "bronze_recover_files", fresh=True)
+    return incremental.recover_rejected_files(S.txn_csv_lines(spark, source_dir), state, "run-1")
+
+
 def run_silver_append_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge card_txn's landing files into silver batch by batch, in ingestion order."""
     from cardlake.plans import incremental
