@@ -528,6 +528,21 @@ def run_bronze_recover_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.recover_rejected_files(S.txn_csv_lines(spark, source_dir), state, "run-1")
 
 
+def run_incremental_refresh(spark: SparkSession, source_dir: str, runs: int = 2) -> DataFrame:
+    """Job: load new export files over ``runs`` runs into a lake that holds the landed transactions; returns its hourly gold table."""
+    from pyspark.sql import functions as F
+
+    from cardlake.plans import incremental, refresh
+
+    lines = S.txn_csv_lines(spark, source_dir)
+    lake = S.lake_dir(spark, source_dir, "incremental_refresh", fresh=True)
+    refresh.start_lake(S.card_txn(spark, source_dir), lake)
+    arrivals = incremental.arrival_runs(lines, runs)
+    for k in range(1, runs + 1):
+        refresh.load_exports(lines.join(arrivals.where(F.col("arrival_run") <= k), "file_name", "left_semi"), lake, f"run-{k}")
+    return refresh.read_hourly(spark, lake)
+
+
 def run_silver_append_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge card_txn's landing files into silver batch by batch, in ingestion order."""
     from cardlake.plans import incremental
@@ -537,6 +552,16 @@ def run_silver_append_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.read_silver(spark, state)
 
 
+def run_silver_compact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: merge every landing file into silver on its own, then fold the small files that this leaves; returns rows, amount and files per day."""
+    from cardlake.plans import incremental
+
+    state = S.lake_dir(spark, source_dir, "silver_compact", fresh=True)
+    incremental.merge_landed(S.card_txn(spark, source_dir), state, unit="file")
+    incremental.compact_silver(spark, state)
+    return incremental.silver_days(spark, state)
+
+
 def run_fraud_hourly_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the hourly fraud table current while merging landing batches into silver."""
     from cardlake.plans import incremental

@@ -97,13 +97,17 @@ def new_version(spark: SparkSession, path: str) -> str:
 
 def _written(spark: SparkSession, path: str, version: str) -> None:
     """Note a finished version; the one that this application wrote before it goes when the application ends."""
-    old = _LAST_WRITTEN.get(path)
-    if old is not None:
-        system, folder = _file_system(spark, old)
-        system.deleteOnExit(folder)
+    if path in _LAST_WRITTEN:
+        remove_at_end(spark, _LAST_WRITTEN[path])
     _LAST_WRITTEN[path] = version
 
 
+def remove_at_end(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application made when the application ends, once nobody reads it any more."""
+    system, path = _file_system(spark, folder)
+    system.deleteOnExit(path)
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the table's current version; None if there is no table."""
     names = _versions(spark, path, whole=True)
