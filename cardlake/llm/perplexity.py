@@ -1,12 +1,15 @@
 """Quality rules: text statistics and language-specific perplexity bands.
 
-The language model is a modified Kneser-Ney model of character 4-grams over 64 symbols. Spark
-counts the 4-grams of all texts; the model is built from those counts and kept as sorted arrays of packed
-n-grams, at most 64 ** 4 of them however large the corpus is.
+The language model is a modified Kneser-Ney model of character 4-grams, one per language. Spark counts the n-grams of all texts, so
+the model grows with the corpus. It is kept as arrays sorted by packed n-gram. A model of many n-grams is cut into pieces by
+the two characters before the predicted one; each piece scores its own characters of every text in a pass of its own, so
+that no process holds more than one piece. Texts are dealt into two halves, near copies mostly into the same one, and each half
+is scored by the other half's counts: no text is likely because it was counted itself.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,46 +19,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.storage import saved
+from cardlake.llm.storage import row_key, saved
 from cardlake.llm.text import Block, blocks, repeated, scramble
 
 ORDER = 4
-SYMBOL_BITS = 6
+SYMBOL_BITS = 16
+PIECE_GRAMS = 8_000_000
+"""N-grams of the highest order in one piece of the model, at about 30 bytes each."""
 REPEAT_WORDS = 8
 MARKUP = "#*$%&|<>"
 SPREADS = 3.0
 """How many spreads (distance from the median to the 10th or 90th percentile) a band is wide."""
 
 BASE_COLUMNS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-
-
-def _symbols() -> np.ndarray:
-    """White space 0, letters 1-26, digits 27, line feed 28, 32 punctuation marks from 29 on."""
-    table = np.zeros(128, np.int32)
-    mark = 29
-    for code in range(33, 127):
-        char = chr(code)
-        if char.isalpha():
-            table[code] = ord(char.lower()) - 96
-        elif char.isdigit():
-            table[code] = 27
-        else:
-            table[code] = mark
-            mark += 1
-    table[10] = 28
-    return table
-
-
-SYMBOLS = _symbols()
+MODEL = ["lang", "half"]
 
 
 def grams(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The packed 4-gram that ends at each position, and whether it lies inside one text."""
-    c = block.codes
-    s = np.where(c < 128, SYMBOLS[np.minimum(c, 127)], 61 + (c % 3).astype(np.int32))
+    """The packed 4-gram that ends at each position, and whether it lies inside one text.
+
+    Characters beyond 16 bits share the 6,400 private-use ones.
+    """
+    c = block.codes.astype(np.uint64)
+    s = np.where(c >> np.uint64(SYMBOL_BITS) == 0, c, np.uint64(0xE000) + c % np.uint64(6400))
     packed = s.copy()
     for back in range(1, ORDER):
-        packed[back:] |= s[:-back] << (SYMBOL_BITS * back)
+        packed[back:] |= s[:-back] << np.uint64(SYMBOL_BITS * back)
     inside = np.ones(len(c), bool)
     for ahead in range(-1, ORDER - 1):
         at = block.starts + ahead
@@ -63,22 +52,59 @@ def grams(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return packed, inside
 
 
+def last(packed: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` characters of packed n-grams."""
+    return packed & np.uint64((1 << (SYMBOL_BITS * order)) - 1)
+
+
+def halves(texts: list[str | None]) -> list[int]:
+    """0 or 1 for each text by the smallest hash among its words, which copies with a few edits mostly share."""
+    result = []
+    for block in blocks(texts):
+        starts, ends = block.words
+        least = np.zeros(len(block.starts) - 1, np.uint64)
+        first = np.searchsorted(starts, block.starts)
+        filled = np.flatnonzero(np.diff(first))
+        if len(filled):
+            least[filled] = np.minimum.reduceat(block.hashes(starts, ends), first[filled])
+        result += (scramble(least) & np.uint64(1)).astype(int).tolist()
+    return result
+
+
+def by_model(batch: pa.RecordBatch) -> dict[tuple[str | None, int], list[int]]:
+    """Rows of a batch by language and half."""
+    groups = defaultdict(list)
+    for k, key in enumerate(zip(batch.column("lang").to_pylist(), halves(batch.column("text").to_pylist()))):
+        groups[key].append(k)
+    return groups
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams and their total counts."""
+    found, at = np.unique(np.concatenate([f for f, _ in parts]), return_inverse=True)
+    return found, np.bincount(at, np.concatenate([n for _, n in parts]), len(found)).astype(np.int64)
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
-    """(gram, n): how often each packed 4-gram occurs in all texts."""
+    """(lang, half, gram, n): how often each packed 4-gram occurs in the texts of a language and half."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << (SYMBOL_BITS * ORDER), np.uint32)
+        total = defaultdict(list)
         for batch in batches:
-            for block in blocks(batch.column(0).to_pylist()):
-                packed, inside = grams(block)
-                found, times = np.unique(packed[inside], return_counts=True)
-                total[found] += times.astype(np.uint32)
-        found = np.flatnonzero(total)
-        for k in range(0, len(found), 100_000):
-            part = found[k : k + 100_000]
-            yield pa.record_batch([pa.array(part.astype(np.int32)), pa.array(total[part].astype(np.int64))], ["gram", "n"])
-
-    return docs.select("text").mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+            texts = batch.column("text").to_pylist()
+            for key, rows in by_model(batch).items():
+                for block in blocks([texts[k] for k in rows]):
+                    packed, inside = grams(block)
+                    total[key].append(np.unique(packed[inside], return_counts=True))
+                if len(total[key]) > 16:
+                    total[key] = [_merged(total[key])]
+        for (lang, half), parts in total.items():
+            found, times = _merged(parts)
+            for k in range(0, len(found), 100_000):
+                part = found[k : k + 100_000]
+                yield pa.record_batch([pa.array([lang] * len(part), pa.string()), pa.array(np.full(len(part), half)), pa.array(part.view(np.int64)), pa.array(times[k : k + 100_000])], [*MODEL, "gram", "n"])
+
+    return docs.select("text", "lang").mapInArrow(run, "lang string, half long, gram long, n long").groupBy(*MODEL, "gram").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -91,47 +117,100 @@ class Level:
     backoff: np.ndarray
 
 
-def kneser_ney(found: np.ndarray, times: np.ndarray) -> list[Level]:
-    """The interpolated model from sorted packed n-grams of the highest order and their counts."""
-    counts = [(found, times)]
-    for order in range(ORDER - 1, 0, -1):
-        counts.append(np.unique(counts[-1][0] & ((1 << (SYMBOL_BITS * order)) - 1), return_counts=True))
-    below = np.full(1, 1 / (1 << SYMBOL_BITS))
-    below_keys = np.zeros(1, np.int64)
+def discounts(many: list[int]) -> np.ndarray:
+    """What to take off n-grams seen 0, 1, 2, and 3 or more times, from how many were seen 1, 2, 3 and 4 times."""
+    of = [max(k, 1) for k in many]
+    y = of[0] / (of[0] + 2 * of[1])
+    return np.clip([0, *(k - (k + 1) * y * of[k] / of[k - 1] for k in (1, 2, 3))], 0, [0, 0.95, 1.9, 2.9])
+
+
+def kneser_ney(counts: list[tuple[np.ndarray, np.ndarray]], cuts: list[np.ndarray]) -> list[Level]:
+    """The interpolated model from sorted packed n-grams with counts and discounts, order by order from 1.
+
+    Below the highest order a count is the number of different characters seen before the n-gram.
+    """
+    below, below_keys = np.full(1, 1 / (1 << SYMBOL_BITS)), np.zeros(1, np.uint64)
     levels = []
-    for order, (keys, n) in enumerate(reversed(counts), 1):
-        of = [max(int((n == k).sum()), 1) for k in range(1, 5)]
-        y = of[0] / (of[0] + 2 * of[1])
-        cut = np.clip([0, *(k - (k + 1) * y * of[k] / of[k - 1] for k in (1, 2, 3))], 0, [0, 0.95, 1.9, 2.9])
+    for order, ((keys, n), cut) in enumerate(zip(counts, cuts), 1):
         off = cut[np.minimum(n, 3)]
-        contexts, at = np.unique(keys >> SYMBOL_BITS, return_inverse=True)
+        contexts, at = np.unique(keys >> np.uint64(SYMBOL_BITS), return_inverse=True)
         size = np.bincount(at, n, len(contexts))
         weight = np.bincount(at, off, len(contexts)) / np.maximum(size, 1)
-        lower = below[np.searchsorted(below_keys, keys & ((1 << (SYMBOL_BITS * (order - 1))) - 1))]
+        lower = below[np.searchsorted(below_keys, last(keys, order - 1))]
         p = (n - off) / size[at] + weight[at] * lower
-        levels.append(Level(keys.astype(np.int32), np.log(p).astype(np.float32), contexts.astype(np.int32), np.log(np.maximum(weight, 1e-9)).astype(np.float32)))
+        levels.append(Level(keys, np.log(p).astype(np.float32), contexts, np.log(np.maximum(weight, 1e-9)).astype(np.float32)))
         below, below_keys = p, keys
     return levels
 
 
 def log_probability(levels: list[Level], packed: np.ndarray) -> np.ndarray:
-    """Log probability of each n-gram's last symbol after the others, backing off where it was never seen."""
+    """Log probability of each n-gram's last character after the others, backing off where it was never seen."""
     result = np.zeros(len(packed), np.float32)
     open_ = np.arange(len(packed))
     for order in range(len(levels), 0, -1):
-        level, keys = levels[order - 1], packed[open_] & ((1 << (SYMBOL_BITS * order)) - 1)
+        level, keys = levels[order - 1], last(packed[open_], order)
         if not len(keys) or not len(level.grams):
             continue
         at = np.minimum(np.searchsorted(level.grams, keys), len(level.grams) - 1)
         seen = level.grams[at] == keys
         result[open_[seen]] += level.logp[at[seen]]
-        open_, keys = open_[~seen], keys[~seen] >> SYMBOL_BITS
+        open_, keys = open_[~seen], keys[~seen] >> np.uint64(SYMBOL_BITS)
         at = np.minimum(np.searchsorted(level.contexts, keys), len(level.contexts) - 1)
         result[open_] += np.where(level.contexts[at] == keys, level.backoff[at], 0)
     result[open_] -= np.float32(SYMBOL_BITS * np.log(2))
     return result
 
 
+@dataclass
+class Counts:
+    """The counted n-grams as tables, and what every piece of the model needs of them."""
+
+    whole: DataFrame
+    pieces: int
+    pairs: dict[tuple[str | None, int], tuple[np.ndarray, np.ndarray]]
+    cuts: dict[tuple[str | None, int], list[np.ndarray]]
+
+    @staticmethod
+    def of(docs: DataFrame, piece_grams: int) -> Counts:
+        orders = {ORDER: saved(count_grams(docs))}
+        for order in range(ORDER - 1, 0, -1):
+            suffix = F.col("gram").bitwiseAND((1 << (SYMBOL_BITS * order)) - 1)
+            orders[order] = saved(orders[order + 1].groupBy(*MODEL, suffix.alias("gram")).agg(F.count("*").alias("n")))
+        cuts = defaultdict(list)
+        for order in range(1, ORDER + 1):
+            for lang, half, *many in orders[order].groupBy(*MODEL).agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).collect():
+                cuts[lang, half].append(discounts(many))
+        # An odd number of pieces spreads neighbouring characters.
+        pieces = orders[ORDER].count() // piece_grams * 2 + 1
+        return Counts(orders[ORDER], pieces, _by_key(orders[2]), dict(cuts))
+
+    def piece(self, number: int) -> dict[tuple[str | None, int], list[Level]]:
+        """One piece of the models, by language and half."""
+        context = F.shiftrightunsigned("gram", SYMBOL_BITS).bitwiseAND((1 << (2 * SYMBOL_BITS)) - 1)
+        models = {}
+        for key, top in _by_key(self.whole.where(context % self.pieces == number)).items():
+            pairs = self.pairs[key]
+            lower = [np.unique(last(pairs[0], 1), return_counts=True), pairs, np.unique(last(top[0], 3), return_counts=True)]
+            models[key] = kneser_ney([*lower, top], self.cuts[key])
+        return models
+
+
+def _by_key(table: DataFrame) -> dict[tuple[str | None, int], tuple[np.ndarray, np.ndarray]]:
+    """Sorted n-grams and their counts by language and half."""
+    rows = table.toArrow()
+    found = rows["gram"].to_numpy().view(np.uint64)
+    langs, half, n = rows["lang"].combine_chunks().dictionary_encode(null_encoding="encode"), rows["half"].to_numpy(), rows["n"].to_numpy()
+    names, lang = langs.dictionary.to_pylist(), langs.indices.to_numpy()
+    result = {}
+    for k, name in enumerate(names):
+        for side in (0, 1):
+            at = np.flatnonzero((lang == k) & (half == side))
+            if len(at):
+                at = at[np.argsort(found[at])]
+                result[name, side] = found[at], n[at]
+    return result
+
+
 def statistics(block: Block) -> dict[str, np.ndarray]:
     """The base statistics of each text of a block."""
     starts, ends = block.words
@@ -164,30 +243,48 @@ def statistics(block: Block) -> dict[str, np.ndarray]:
     }
 
 
-def scored(docs: DataFrame) -> DataFrame:
-    """(doc_id, lang, the base statistics, log_perplexity) of every whole text.
-
-    log_perplexity is the mean negative log probability of a character; texts of fewer than
-    four characters have none (NULL).
-    """
-    counts = count_grams(docs).toArrow().sort_by("gram")
-    levels = kneser_ney(counts["gram"].to_numpy().astype(np.int64), counts["n"].to_numpy())
+def _scored_by(docs: DataFrame, counts: Counts, number: int) -> DataFrame:
+    """(doc_id, lang, key, the base statistics, log_sum, n_scored): each text's log probability over the characters of one piece."""
+    models = counts.piece(number)
+    pieces = np.uint64(counts.pieces)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for block in blocks(batch.column("text").to_pylist()):
-                packed, inside = grams(block)
-                logp = np.zeros(len(packed))
-                logp[inside] = log_probability(levels, packed[inside])
-                many = block.per_text(inside)
-                sums = np.diff(np.concatenate(([0], np.cumsum(logp)))[block.starts])
-                parts.append(pd.DataFrame(statistics(block) | {"log_perplexity": np.where(many > 0, -sums / np.maximum(many, 1), np.nan)}))
-            stats = pd.concat(parts)
-            yield pa.record_batch([batch.column("doc_id"), batch.column("lang"), *(pa.array(stats[c].to_numpy(), from_pandas=True) for c in stats)], ["doc_id", "lang", *stats])
+            parts, order = [], []
+            texts = batch.column("text").to_pylist()
+            for (lang, half), rows in by_model(batch).items():
+                levels = models.get((lang, 1 - half), [])
+                order += rows
+                for block in blocks([texts[k] for k in rows]):
+                    packed, inside = grams(block)
+                    many = block.per_text(inside)
+                    if pieces > 1:
+                        inside &= last(packed >> np.uint64(SYMBOL_BITS), 2) % pieces == number
+                    logp = np.zeros(len(packed))
+                    logp[inside] = log_probability(levels, packed[inside])
+                    sums = np.diff(np.concatenate(([0], np.cumsum(logp)))[block.starts])
+                    parts.append(pd.DataFrame(statistics(block) | {"log_sum": sums, "n_scored": many}))
+            stats = pd.concat(parts).iloc[np.argsort(order)]
+            yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "lang", "key")), *(pa.array(stats[c].to_numpy()) for c in stats)], ["doc_id", "lang", "key", *stats])
 
     kinds = dict(docs.dtypes)
-    return docs.select("doc_id", "lang", "text").mapInArrow(run, f"doc_id {kinds['doc_id']}, lang {kinds['lang']}, {BASE_COLUMNS}, log_perplexity double")
+    return docs.mapInArrow(run, f"doc_id {kinds['doc_id']}, lang {kinds['lang']}, key {kinds['key']}, {BASE_COLUMNS}, log_sum double, n_scored long")
+
+
+def scored(docs: DataFrame, piece_grams: int = PIECE_GRAMS) -> DataFrame:
+    """(doc_id, lang, the base statistics, log_perplexity) of every whole text.
+
+    log_perplexity is the mean negative log probability of a character under the model of the text's language; texts of
+    fewer than four characters have none (NULL).
+    """
+    rows = docs.select("doc_id", "lang", "text", row_key("text", "lang").alias("key"))
+    counts = Counts.of(rows, piece_grams)
+    result = _scored_by(rows, counts, 0)
+    for number in range(1, counts.pieces):
+        # Equal texts have equal sums.
+        more = saved(_scored_by(rows, counts, number).select("key", F.col("log_sum").alias("_more")).dropDuplicates(["key"]))
+        result = saved(result).join(more, "key").withColumn("log_sum", F.col("log_sum") + F.col("_more")).drop("_more")
+    return result.withColumn("log_perplexity", F.when(F.col("n_scored") > 0, -F.col("log_sum") / F.col("n_scored"))).drop("key", "log_sum", "n_scored")
 
 
 def quality_rules(docs: DataFrame, spreads: float = SPREADS) -> DataFrame:

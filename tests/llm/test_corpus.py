@@ -85,13 +85,34 @@ def test_text_statistics(docs):
 
 def test_language_model_sums_to_one():
     pick = np.random.default_rng(2)
-    keys, times = np.unique(pick.integers(0, 1 << 24, 3000) & 0x0C30C3, return_counts=True)
-    levels = perplexity.kneser_ney(keys, times)
-    for context in [int(keys[0]) >> 6, 12345]:
-        logp = perplexity.log_probability(levels, (context << 6) + np.arange(64))
+    symbols = pick.integers(0, 12, (4000, 4), np.uint64)
+    packed = sum(symbols[:, k] << np.uint64(16 * (3 - k)) for k in range(4))
+    counts = [np.unique(packed[:3000], return_counts=True)]
+    for order in (3, 2, 1):
+        counts.insert(0, np.unique(perplexity.last(counts[0][0], order), return_counts=True))
+    cuts = [perplexity.discounts([int((n == k).sum()) for k in (1, 2, 3, 4)]) for _, n in counts]
+    levels = perplexity.kneser_ney(counts, cuts)
+    for context in [int(packed[0]) >> 16, int(packed[3500]) >> 16, 123456789]:
+        logp = perplexity.log_probability(levels, np.uint64(context << 16) + np.arange(1 << 16, dtype=np.uint64))
         assert abs(np.exp(logp.astype(float)).sum() - 1) < 1e-3
 
 
+def test_languages_have_models_of_their_own_in_any_number_of_pieces(spark):
+    # Made-up words: texts in two scripts, and texts whose letters were shuffled.
+    pick = random.Random(4)
+    lexicon = {"ru": "река берег дерево вода город улица дорога зима лето солнце".split(), "zh": "河流 岸边 树木 城市 街道 道路 冬天 夏天 太阳 月亮".split()}
+    text = lambda lang: " ".join(pick.choices(lexicon[lang], k=60))
+    shuffled = lambda t: "".join(pick.sample(t, len(t)))
+    rows = [(k, text(lang), lang) for k, lang in enumerate(["ru", "zh"] * 60)]
+    rows += [(1000, text("zh"), "ru"), (1001, text("ru"), "zh"), (1002, shuffled(text("ru")), "ru"), (1003, shuffled(text("zh")), "zh")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found, pieces = ({r.doc_id: r.log_perplexity for r in perplexity.scored(docs, most).collect()} for most in (10**6, 200))
+    assert min(found[k] for k in range(1000, 1004)) > 1.5 * max(found[k] for k in range(120))
+    assert found == {k: pytest.approx(v) for k, v in pieces.items()}
+    kept = {r.doc_id: r.kept for r in perplexity.quality_rules(docs).collect()}
+    assert not any(kept[k] for k in range(1000, 1004)) and sum(kept.values()) > 100
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mix(docs).collect()
     assert len(rows) == docs.count() and Counter(rows) == Counter(mixing.mix(docs).collect())
