@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr td th".split())
-ASIDE = set("head title nav header footer aside form script style noscript template iframe object svg canvas button select textarea dialog menu".split())
+ASIDE = set("head title nav header footer aside script style noscript template iframe object svg canvas button select textarea dialog menu".split())
 """Elements that are never part of the main text."""
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice notices alert popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs"
     " header footer masthead sidebar aside comment comments respond disqus related share sharing social newsletter subscribe login search pagination".split()
 )
 """Words in an element's class, id or role that mark it as such a part, unless it holds the page's content."""
+IN_HEAD = set("base link meta title style script noscript template".split())
+"""Elements that may stand in a page's head; any other one ends it."""
 WHOLE = {"html", "body", "main", "article"}
 ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -35,7 +37,7 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、]")
 class Page(HTMLParser):
     """Elements in page order with their parents, and the blocks of text outside the ``ASIDE`` elements.
 
-    A block has its element, the innermost element around it that is named like an aside (0 for none), and its text.
+    A block has its element, the innermost form or element named like an aside around it (0 for none), and its text.
     """
 
     def __init__(self) -> None:
@@ -47,6 +49,7 @@ class Page(HTMLParser):
         self.parts: list[str] = []
         self.holder = 0
         self.named, self.named_in, self.articles = [0], {}, []
+        self.titled = False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -64,7 +67,14 @@ class Page(HTMLParser):
         if self.hidden == element:
             self.hidden = 0
 
+    def end_head(self) -> None:
+        """Close a head that has no end tag, at the first thing that cannot be in it."""
+        if self.hidden and self.open[-1] == self.hidden and self.tags[self.hidden] == "head":
+            self.shut()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE:
             self.end_block()
             while self.counts["p"]:
@@ -87,9 +97,11 @@ class Page(HTMLParser):
         if tag in ASIDE:
             self.end_block()
             self.hidden = element
+            # An article's own header holds its headline.
+            self.titled = tag == "header" and self.counts["article"] > 0
         elif tag not in WHOLE:
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-            if names and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)):
+            if tag == "form" or (names and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))):
                 self.end_block()
                 self.named_in.setdefault(self.named[-1], []).append(element)
                 self.named.append(element)
@@ -105,12 +117,17 @@ class Page(HTMLParser):
             self.shut()
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if data.strip():
+            self.end_head()
+        if not self.hidden or (self.titled and any(self.counts[h] for h in HEADINGS)):
             if not self.parts:
                 self.holder = self.open[-1]
             self.parts.append(data)
 
     def close(self) -> None:
+        # A comment without an end hides the rest of the page.
+        if self.rawdata.startswith("<!--"):
+            self.rawdata = ""
         super().close()
         self.end_block()
         while len(self.open) > 1:
@@ -166,7 +183,7 @@ def main_text(html: str | None) -> str:
     """The blocks of the page's main part, one per line; white space inside a block is one space.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
-    are left out; an element that is only named like one of these stays if it holds the page's content. NULL, empty and text-free pages give an empty string; broken markup is read as far as it goes.
+    are left out. A form or an element that is only named like one of these stays if it holds the page's content, and so does the headline in an article's own header. NULL, empty and text-free pages give an empty string; broken markup is read as far as it goes.
     """
     page = Page()
     page.feed(html or "")

@@ -43,7 +43,8 @@ SENTENCES = {
     ],
     "BsdEndorse": [
         "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior"
-        " written permission"
+        " written permission",
+        "the name of the author may not be used to endorse or promote products derived from this software without specific prior written permission",
     ],
     "Gpl3Notice": [
         "this work is licensed under the gnu general public license version 3",
@@ -125,6 +126,8 @@ HINT = "(?i)licen[sc]|permi(t|ssion)|redistribut|copyright|free software|warrant
 """Every known sentence has one of these; texts without them need no search."""
 SENTENCE_END = r"(?<=[.!?:;])\s+|\n[^\p{L}\p{N}\n]*(?=\n)|\n(?=[^\p{L}\n]{0,9}\p{Lu}\p{Ll})"
 """White space after an end mark, a line without words, or a new line that begins like a sentence."""
+OWNER = r"(?<=\|neither[ |]the[ |]name[ |]of[ |])(?:[a-z0-9]+[ |]){1,40}?(?=nor[ |]the[ |]names[ |]of[ |]its[ |]contributors)"
+"""Whose name a notice protects; any name counts as "the copyright holder"."""
 SPDX_NAME = "[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?"
 SPDX_LINE = rf"(?i:SPDX-License-Identifier):[ \t]*(\(*{SPDX_NAME}\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*{SPDX_NAME}\)*)*)"
 
@@ -140,6 +143,7 @@ def sentence_ids(text: Column) -> Column:
     longest_first = "|".join(form.replace(" ", "[ |]") for form in sorted(forms, key=len, reverse=True))
     marked = F.regexp_replace(F.lower(F.regexp_replace(text, SENTENCE_END, "\x01")), "[^a-z0-9\x01]+", " ")
     plain = F.regexp_replace(F.concat(F.lit("\x01"), marked, F.lit("\x01")), "[ \x01]*\x01[ \x01]*", "|")
+    plain = F.regexp_replace(plain, OWNER, "the copyright holder ")
     found = F.regexp_extract_all(plain, F.lit(rf"(?<=\|)({longest_first})(?=\|)"), F.lit(1))
     return F.transform(found, lambda s: F.element_at(known, F.translate(s, "|", " ")))
 

@@ -8,6 +8,7 @@ turn. The model starts from rough odds and is re-estimated from Spark's counts o
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,18 +30,36 @@ CODES = 5 * 2 * 3 * 2
 ROUNDS = 3
 
 
+def speakers(lines: list[str]) -> list[tuple[int, int] | None]:
+    """For each line the role of the speaker it names (3: another name) and the length of the marker; None where it names none.
+
+    Answers hold headings and notes that look like markers ("# Introduction", "Note:"). So other names count only where the
+    transcript does not mark both user and assistant by known names, and those set like headings only if they recur.
+    """
+    found = []
+    for line in lines:
+        match = MARKER.match(line) if line.strip() else None
+        headed = bool(match and HEADED.match(line))
+        name = match[1].strip().lower() if match and (":" in match[0] or headed) else None
+        found.append((name, headed, match.end() if match else 0))
+    known = {SPEAKER[name] for name, _, _ in found if name in SPEAKER}
+    times = Counter(name for name, _, _ in found)
+    others = not known.issuperset((1, 2))
+    return [
+        (SPEAKER.get(name, 3), end) if name and (name in SPEAKER or (others and (not headed or times[name] > 1))) else None
+        for name, headed, end in found
+    ]
+
+
 def observe(lines: list[str]) -> tuple[np.ndarray, list[int]]:
     """A code for each line with text, and how many characters its marker takes. Empty lines have code -1."""
     codes, cuts = np.full(len(lines), -1), [0] * len(lines)
     gap = 1
-    for k, line in enumerate(lines):
+    for k, (line, named) in enumerate(zip(lines, speakers(lines))):
         if not line.strip():
             gap = 1
             continue
-        found = MARKER.match(line)
-        marked = found and (":" in found[0] or HEADED.match(line))
-        speaker = SPEAKER.get(found[1].strip().lower(), 3) if marked else 4
-        cuts[k] = found.end() if marked else 0
+        speaker, cuts[k] = named or (4, 0)
         size = len(line) - cuts[k]
         codes[k] = ((speaker * 2 + gap) * 3 + (size > 40) + (size > 200)) * 2 + line.rstrip().endswith("?")
         gap = 0

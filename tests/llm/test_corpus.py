@@ -226,6 +226,18 @@ def test_wrappers_named_like_asides_keep_their_text():
     assert html.main_text(f'<body><div class="cookie-notice">We use cookies.</div><div class="with-sidebar">{story}</div></body>') == text
 
 
+def test_pages_with_tags_left_open():
+    story = "".join(f"<p>Sentence {k} of the story, which is long enough, ends here.</p>" for k in range(6))
+    text = "\n".join(f"Sentence {k} of the story, which is long enough, ends here." for k in range(6))
+    assert html.main_text(f"<html><head><title>T</title><meta charset=utf-8><body>{story}</body></html>") == text
+    assert html.main_text(f"<head><title>T</title><div>{story}</div>") == text
+    assert html.main_text(f'<body><form action="/page">{story}<input name="state"></form></body>') == text
+    assert html.main_text(f"<body><form><label>Search the site</label></form><article>{story}</article></body>") == text
+    assert html.main_text(f"<body>{story}<!-- x <p>rest") == text
+    header = "<header><h1>Headline</h1><p>By somebody, today.</p></header>"
+    assert html.main_text(f"<body><header><h2>Site</h2></header><article>{header}{story}</article></body>") == "Headline\n" + text
+
+
 def test_url_rules(spark):
     cases = {
         "http://WWW.Example.com/en/1?x": ("www.example.com", "/en/1", "www.example.com/en/"),
@@ -278,6 +290,29 @@ def test_official_notices_in_any_line_wrap(spark):
     assert found == {k: expected for k, (_, expected) in enumerate(cases)}
 
 
+@pytest.mark.parametrize("owner", ["the copyright holder", "Example Inc.", "the University of Somewhere, Ltd.", "J. Doe"])
+def test_notices_that_protect_any_name(spark, owner):
+    # The owners are made up.
+    conditions = [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+        f"3. Neither the name of {owner} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    ]
+    texts = ["\n".join(conditions), "\n".join("\n".join(textwrap.wrap(c, 60)) for c in conditions), "\n".join(conditions[:3])]
+    found = {r.doc_id: r.licenses for r in licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {0: ["BSD-3-Clause"], 1: ["BSD-3-Clause"], 2: ["BSD-2-Clause"]}
+
+
+def test_answers_keep_their_markdown(spark):
+    # Made-up chats: headings, notes and code in an answer; speakers with names of their own.
+    answer = "# Introduction\n\nIt is hot.\n\n**Warning:** hot\n\nNote: see below.\n\n```\nkey: value\n```"
+    chats = [f"User: Explain it.\n\nAssistant: {answer}\n\nUser: Thanks.\n\nAssistant: Any time.", "Maria: Who is there?\n\nHelper: It is me.\n\nMaria: Come in."]
+    rows = {r.conv_id: r.turns for r in transcripts.format_chats(spark.createDataFrame(list(enumerate(chats * 20)), "conv_id long, text string")).collect()}
+    assert [tuple(t) for t in rows[0]] == [("user", "Explain it."), ("assistant", answer), ("user", "Thanks."), ("assistant", "Any time.")]
+    assert [tuple(t) for t in rows[1]] == [("user", "Who is there?"), ("assistant", "It is me."), ("user", "Come in.")]
+
+
 def test_transcript_roles(spark):
     # Made-up chats with different markers, one turn without a marker.
     chats = ["User: Hi, who are you?\n\nAssistant: A helper.\nAt your service.\n\nUser: Thanks.", "Q: Why?\n\nBecause it is so.\n\nQ: Really?\n\nA: Yes.", None, " \n"]
