@@ -178,8 +178,10 @@ def mask_identifiers(docs: DataFrame) -> DataFrame:
 
     Rows and columns stay as they are, and NULL texts stay NULL.
     """
-    found = saved(identifiers(docs).where(F.size("found") > 0).select(F.col("key").alias("_key"), F.col("found").alias("_found")).distinct())
-    rows = docs.join(found, row_key("doc_id", "text") == F.col("_key"), "left").withColumn("text", F.pandas_udf(_mask, "string")("text", "_found"))
+    found = saved(identifiers(docs).where(F.size("found") > 0).select(F.col("key").alias("known"), "found").distinct())
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), row_key("doc_id", "text").alias("key"))
+    rows = rows.join(found, F.col("key") == F.col("known"), "left").withColumn("masked", F.pandas_udf(_mask, "string")("doc.text", "found"))
+    changed = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
-    return rows.select(*docs.columns)
+        changed["n_chars"] = F.length("masked").cast(dict(docs.dtypes)["n_chars"])
+    return rows.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])

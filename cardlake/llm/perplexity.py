@@ -24,7 +24,7 @@ from cardlake.llm.text import Block, blocks, repeated, scramble
 
 ORDER = 4
 SYMBOL_BITS = 16
-PIECE_GRAMS = 8_000_000
+PIECE_GRAMS = 4_000_000
 """N-grams of the highest order in one piece of the model, at about 30 bytes each."""
 REPEAT_WORDS = 8
 MARKUP = "#*$%&|<>"

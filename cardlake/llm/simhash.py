@@ -123,5 +123,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     """
     rows = near_duplicates(docs, shingle_words, max_bits)
     first = rows.groupBy("root").agg(F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("_row"))
-    marked = docs.withColumn("_row", row_key("doc_id", "text"))
-    return marked.join(first.select("_row"), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    marked = docs.select(F.struct(*docs.columns).alias("_doc"), row_key("doc_id", "text").alias("_row"))
+    return marked.join(first.select("_row"), "_row", "left_semi").dropDuplicates(["_row"]).select("_doc.*")

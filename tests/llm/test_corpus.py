@@ -322,6 +322,28 @@ def test_transcript_roles(spark):
     assert rows[2].turns == rows[3].turns == [] and rows[2].chat == ""
 
 
+def test_columns_of_any_name_come_through(spark):
+    # Made-up texts; the extra columns are named like those that the operators add for themselves.
+    names = ["_key", "_found", "_row", "_doc", "_source", "_low", "key", "found", "known", "masked", "doc", "root", "fp", "size", "weight", "item_id", "quality"]
+    texts = ["Write to jane@example.com about the river and the old bridge.", "Nothing of note happened on that long and quiet afternoon.", None]
+    rows = [(k, t, "s", 1, *[f"{n}{k}" for n in names]) for k, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", "source", "n_chars", *names])
+    benchmark = spark.createDataFrame([(1, "a passage that none of the documents holds anywhere")], "item_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 1)], "doc_id long, quality int")
+    results = {
+        "quality": quality.drop_low_quality(table, labels),
+        "near duplicates": simhash.drop_near_duplicates(table),
+        "leaks": decontamination.drop_leaks(table, benchmark),
+        "identifiers": identifiers.mask_identifiers(table),
+        "mix": mixing.mixed(table, share=1, most=1).drop("copy"),
+    }
+    for name, result in results.items():
+        found = {r.doc_id: r for r in result.collect()}
+        assert result.columns == table.columns and len(found) >= 2, name
+        assert all(r[4:] == rows[k][4:] for k, r in found.items()), name
+    assert {r.doc_id: r.text for r in results["identifiers"].collect()}[0] == "Write to <email> about the river and the old bridge."
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
