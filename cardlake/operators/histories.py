@@ -15,32 +15,34 @@ KEYS = ["txn_id", "customer_id", "Time", "Amount", "Class"]
 def velocity_features(clean: DataFrame) -> DataFrame:
     """How often and how much each transaction's customer spent in the hour and the day before it.
 
-    Rows of the same second do not count for each other. Spending is summed per customer and second
-    first, and windows run over one day together with the day before it, so even the busiest customer
-    puts at most two days of seconds into one window.
+    Rows of the same second do not count for each other. Spending is summed per second and then per minute. A window is
+    made of whole minutes and, at its ends, of the seconds of two more, so the work grows with the number of busy seconds, and
+    the busiest customer has at most one row for each minute.
     """
     seconds = clean.groupBy("customer_id", "Time").agg(F.count("*").alias("n"), F.sum("Amount").alias("amount"))
-    seconds = seconds.withColumn("day", C.elapsed_day())
-    in_time = Window.partitionBy("customer_id", "block").orderBy("Time")
-    hour, day = (in_time.rangeBetween(-s, -1) for s in (layout.SECONDS_PER_HOUR, layout.SECONDS_PER_DAY))
-    sums = seconds.withColumn("block", F.explode(F.array("day", F.col("day") + 1))).select(
-        "customer_id",
-        "Time",
-        "day",
-        "block",
-        F.coalesce(F.sum("n").over(hour), F.lit(0)).alias("count_1h"),
-        F.sum("amount").over(hour).alias("amount_1h"),
-        F.coalesce(F.sum("n").over(day), F.lit(0)).alias("count_24h"),
-        F.sum("amount").over(day).alias("amount_24h"),
-        F.lag("Time").over(in_time).alias("near"),
-    )
-    days = seconds.groupBy("customer_id", "day").agg(F.max("Time").alias("last"))
-    days = days.select("customer_id", "day", F.lag("last").over(Window.partitionBy("customer_id").orderBy("day")).alias("far"))
-    sums = sums.where("block = day").join(days, ["customer_id", "day"])
-    since = F.col("Time") - F.coalesce("near", "far")
-    return clean.select(*KEYS).join(sums, ["customer_id", "Time"]).select(
-        *KEYS, "count_1h", "amount_1h", "count_24h", "amount_24h", since.alias("seconds_since_previous")
+    minutes = seconds.groupBy("customer_id", F.floor(F.col("Time") / 60).alias("minute")).agg(
+        F.sort_array(F.collect_list(F.struct("Time", "n", "amount"))).alias("seconds"), F.sum("n").alias("n"), F.sum("amount").alias("amount")
     )
+    in_time = Window.partitionBy("customer_id").orderBy("minute")
+    spans = {"1h": layout.SECONDS_PER_HOUR, "24h": layout.SECONDS_PER_DAY}
+    columns = [F.lag(F.element_at("seconds.Time", -1)).over(in_time).alias("earlier")]
+    for name, span in spans.items():
+        whole, first = in_time.rangeBetween(1 - span // 60, -1), in_time.rangeBetween(-span // 60, -span // 60)
+        columns += [F.sum("n").over(whole).alias(f"n_{name}"), F.sum("amount").over(whole).alias(f"amount_{name}"), F.first("seconds").over(first).alias(f"first_{name}")]
+    near = minutes.select("customer_id", "seconds", *columns).withColumn("now", F.explode("seconds.Time"))
+
+    before = F.filter("seconds", lambda s: s["Time"] < F.col("now"))
+    figures = []
+    for name, span in spans.items():
+        start = F.col("now") - span
+        ends = F.concat(before, F.coalesce(F.filter(f"first_{name}", lambda s: s["Time"] >= start), F.slice("seconds", 1, 0)))
+        count = F.aggregate(ends, F.coalesce(f"n_{name}", F.lit(0)).cast("long"), lambda total, s: total + s["n"])
+        amount = F.aggregate(ends, F.coalesce(f"amount_{name}", F.lit(0.0)), lambda total, s: total + s["amount"])
+        figures += [count.alias(f"count_{name}"), F.when(count > 0, amount).alias(f"amount_{name}")]
+    since = F.col("now") - F.coalesce(F.array_max(before)["Time"], "earlier")
+    sums = near.select(F.col("customer_id").alias("_customer"), F.col("now").alias("_time"), *figures, since.alias("seconds_since_previous"))
+    rows = clean.select(*KEYS).join(sums, (F.col("customer_id") == F.col("_customer")) & (F.col("Time") == F.col("_time")))
+    return rows.drop("_customer", "_time")
 
 
 def record_versions(txn: DataFrame) -> DataFrame:

@@ -21,6 +21,14 @@ def test_velocity_windows_exclude_the_same_second_and_reach_across_days(spark):
     assert found[9][5:] == (0, None, 0, None, None)
 
 
+def test_velocity_of_a_customer_busy_every_second(spark):
+    columns = [F.col("id").alias("txn_id"), F.lit(1).alias("customer_id"), F.col("id").cast("int").alias("Time"), F.lit(0.5).alias("Amount"), F.lit(0).alias("Class")]
+    rows = histories.velocity_features(spark.range(2 * 86_400).select(*columns))
+    hour, day = F.least(F.col("Time"), F.lit(3600)), F.least(F.col("Time"), F.lit(86_400))
+    right = (F.col("count_1h") == hour) & (F.col("count_24h") == day) & ((F.col("Time") == 0) | ((F.col("amount_24h") == day / 2) & (F.col("seconds_since_previous") == 1)))
+    assert rows.where(right).count() == 2 * 86_400
+
+
 def test_corrections_keep_the_last_landed_version_and_list_the_replaced_ones(spark):
     rows = txn(spark, [(1, 1, 5.0, 0.5, 10.0, 0), (1, 1, 5.0, 0.5, 20.0, 0), (1, 1, 5.0, 0.5, -1.0, 0), (2, 1, 5.5, 0.5, 3.0, 0)])
     later = rows.where("Amount = 10").withColumn("ingestion_timestamp", F.lit(dt.datetime(2026, 3, 9)))
