@@ -90,3 +90,8 @@ def event_seconds_since_epoch(name: str = "Time") -> Column:
 def timestamp_seconds_exact(name: str) -> Column:
     """Unix seconds (with microseconds) of a timestamp column, independent of session zone."""
     return F.unix_micros(F.col(name)) / F.lit(1_000_000.0)
+
+
+def utc_date(name: str) -> Column:
+    """The UTC date of a timestamp column, independent of session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(name)) / F.lit(86_400_000_000)).cast("int"))

@@ -543,6 +543,19 @@ def run_incremental_refresh(spark: SparkSession, source_dir: str, runs: int = 2)
     return refresh.read_hourly(spark, lake)
 
 
+def run_withdraw_deliveries(spark: SparkSession, source_dir: str, landed_on: str = "2026-03-06", replacements: str = "_redelivered.csv") -> DataFrame:
+    """Job: take what landed on one UTC date, but for the files that replace faulty ones, out of a lake of the landed transactions; returns the restated hours."""
+    from pyspark.sql import functions as F
+
+    from cardlake.functions.columns import utc_date
+    from cardlake.plans import refresh
+
+    lake = S.lake_dir(spark, source_dir, "withdraw_deliveries", fresh=True)
+    refresh.start_lake(S.card_txn(spark, source_dir), lake)
+    faulty = (utc_date("ingestion_timestamp") == F.lit(landed_on).cast("date")) & ~F.col("source_file").endswith(replacements)
+    return refresh.withdraw(spark, lake, faulty, f"withdraw-{landed_on}")
+
+
 def run_silver_append_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge card_txn's landing files into silver batch by batch, in ingestion order."""
     from cardlake.plans import incremental
