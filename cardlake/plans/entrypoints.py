@@ -556,6 +556,22 @@ def run_withdraw_deliveries(spark: SparkSession, source_dir: str, landed_on: str
     return refresh.withdraw(spark, lake, faulty, f"withdraw-{landed_on}")
 
 
+def run_gated_publish(spark: SparkSession, source_dir: str, max_rate: float = 0.01) -> DataFrame:
+    """Job: publish the landing files that pass the error rules to silver and hold back the others; returns each file's verdict."""
+    from cardlake.plans import gate
+
+    folder = S.lake_dir(spark, source_dir, "gated_publish")
+    return gate.gated_publish(S.card_txn(spark, source_dir), S.quality_rules(spark, source_dir), folder, max_rate)
+
+
+def run_fraud_hourly_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: publish the hourly fraud table as of every landing date; returns what each version changed."""
+    from cardlake.plans import hourly_versions
+
+    folder = S.lake_dir(spark, source_dir, "fraud_hourly_versions", fresh=True)
+    return hourly_versions.version_changes(hourly_versions.publish_versions(S.card_txn(spark, source_dir), folder))
+
+
 def run_silver_append_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge card_txn's landing files into silver batch by batch, in ingestion order."""
     from cardlake.plans import incremental
