@@ -12,6 +12,9 @@ FEATURE_COLUMNS = [f"V{i}" for i in range(1, 29)]
 # The 33 data columns of a transaction record, in table and export order.
 DATA_COLUMNS = ["txn_id", "customer_id", "Time", *FEATURE_COLUMNS, "Amount", "Class"]
 
+# The original public layout, without transaction and customer ids.
+CLASSIC_COLUMNS = ["Time", *FEATURE_COLUMNS, "Amount", "Class"]
+
 # Load lineage appended by the bronze job.
 LINEAGE_COLUMNS = ["source_file", "ingestion_timestamp"]
 

@@ -18,23 +18,23 @@ from cardlake.sources.tables import write_parquet
 BOUNDS = [("lower_bound", 0.01), ("upper_bound", 0.99)]
 
 
-def data_columns(txn: DataFrame) -> DataFrame:
-    """Project the 33 data columns, dropping lineage."""
-    return txn.select(*layout.DATA_COLUMNS)
+def data_columns(txn: DataFrame, columns: list[str] = layout.DATA_COLUMNS) -> DataFrame:
+    """Project the data columns (33 by default), dropping lineage."""
+    return txn.select(*columns)
 
 
-def complete_rows(df: DataFrame) -> DataFrame:
-    """Step 1: drop rows with NULL or NaN in any of the 33 data columns."""
-    return df.where(C.is_complete(layout.DATA_COLUMNS, dict(df.dtypes)))
+def complete_rows(df: DataFrame, columns: list[str] = layout.DATA_COLUMNS) -> DataFrame:
+    """Step 1: drop rows with NULL or NaN in any of the data columns."""
+    return df.where(C.is_complete(columns, dict(df.dtypes)))
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """Step 2: one row per distinct tuple of the 33 data columns (lineage ignored).
+def distinct_records(df: DataFrame, columns: list[str] = layout.DATA_COLUMNS) -> DataFrame:
+    """Step 2: one row per distinct tuple of the data columns (lineage ignored).
 
     -0.0 is written as 0.0, the value grouping compares it equal to.
     """
     return df.select(
-        *[C.normalized_zero(c) if c in layout.DOUBLE_COLUMNS else F.col(c) for c in layout.DATA_COLUMNS]
+        *[C.normalized_zero(c) if c in layout.DOUBLE_COLUMNS else F.col(c) for c in columns]
     ).distinct()
 
 
@@ -48,13 +48,13 @@ def typed_rows(df: DataFrame) -> DataFrame:
     return df.select(*[C.time_to_int("Time") if c == "Time" else F.col(c) for c in df.columns])
 
 
-def clean_rows(txn: DataFrame) -> DataFrame:
+def clean_rows(txn: DataFrame, columns: list[str] = layout.DATA_COLUMNS) -> DataFrame:
     """The clean rows C: steps 1-4 of the silver job over landed transactions.
 
     Validity depends only on the record, so it is applied before deduplication, on the
     landed columns, where the Parquet scan can use it; the result is the same rows.
     """
-    return typed_rows(distinct_records(valid_rows(complete_rows(data_columns(txn)))))
+    return typed_rows(distinct_records(valid_rows(complete_rows(data_columns(txn, columns), columns)), columns))
 
 
 def amount_bounds(df: DataFrame, accuracy: int) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake import layout
-from cardlake.operators import accounts, cleaning, drift, histories, marts, model, profiling, quality, rule_history
+from cardlake.functions.columns import elapsed_day
+from cardlake.operators import accounts, anomalies, cleaning, drift, histories, marts, model, profiling, quality, rule_history
 from cardlake.plans import jobs
 from cardlake.sources import exports
 from cardlake.sources import tables as S
@@ -413,6 +414,18 @@ def run_fraud_model_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.model_auc(_clean_staged(spark, source_dir, "fraud_model_auc", MODEL_COLUMNS))
 
 
+def run_fraud_model_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each capture day, how well the model fitted on all earlier days scores it."""
+    rows = _clean(spark, source_dir).select(*MODEL_COLUMNS, elapsed_day().alias("day"))
+    return model.backtest(S.write_parquet(rows, f"{S.lake_dir(spark, source_dir, 'fraud_model_backtest')}/_clean_rows", ["day"]))
+
+
+def run_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each clean transaction lies from all others, in deviations along their own directions of spread."""
+    columns = ("txn_id", "customer_id", "Time", *layout.FEATURE_COLUMNS, "Amount", "Class")
+    return anomalies.anomaly_scores(_clean_staged(spark, source_dir, "anomaly_scores", columns))
+
+
 def run_fraud_score_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job: store the fraud model fitted on the landed history, then score the newly exported transactions with it."""
     folder = S.lake_dir(spark, source_dir, "fraud_score_exports")
@@ -501,6 +514,11 @@ def run_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.full_refresh(S.txn_csv_lines(spark, source_dir), S.lake_dir(spark, source_dir, "full_refresh"))
 
 
+def run_classic_refresh(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Job: bronze, silver, reports and gold from a folder of CSV files in the original layout without ids; returns the hourly gold table."""
+    return jobs.classic_refresh(spark, csv_dir, S.lake_dir(spark, csv_dir, "classic_refresh"))
+
+
 # Incremental loads ------------------------------------------------------------------------
 
 
