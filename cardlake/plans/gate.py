@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake import layout
@@ -51,15 +51,18 @@ def gated_publish(txn: DataFrame, rules: DataFrame, lake_dir: str, max_rate: flo
     files = txn.groupBy("source_file").agg(F.min("ingestion_timestamp").alias("_first_at"), F.count("*").alias("rows"))
     verdicts = files.join(failures.groupBy("source_file").agg(F.count("*").alias("failed_rules")), "source_file", "left").fillna(0, ["failed_rules"])
     held = (F.col("failed_rules") > 0) & ~F.col("source_file").isin(*released)
-    verdicts = write_parquet(verdicts.withColumn("status", F.when(held, "held").otherwise("published")), f"{lake_dir}/_verdicts")
+    # The order of the files is one row per file. A record is then grouped with a number, which is cheaper than with a name.
+    position = F.row_number().over(Window.orderBy("_first_at", "source_file"))
+    verdicts = verdicts.withColumns({"status": F.when(held, "held").otherwise("published"), "_position": position})
+    verdicts = write_parquet(verdicts, f"{lake_dir}/_verdicts")
     write_parquet(txn.join(verdicts.where("status = 'held'").select("source_file"), "source_file", "left_semi"), f"{lake_dir}/held_rows")
 
-    published = verdicts.where("status = 'published'").select("source_file", "_first_at")
+    published = verdicts.where("status = 'published'").select("source_file", "_position")
     rows = cleaning.valid_rows(cleaning.complete_rows(txn)).join(published, "source_file")
     values = [C.normalized_zero(c) if c in layout.DOUBLE_COLUMNS else F.col(c) for c in layout.DATA_COLUMNS]
-    first = F.min(F.struct("_first_at", "source_file"))["source_file"].alias("source_file")
-    records = rows.select(*values, "_first_at", "source_file").groupBy(*layout.DATA_COLUMNS).agg(first)
-    silver = write_parquet(cleaning.typed_rows(records).withColumn("processing_timestamp", F.current_timestamp()), f"{lake_dir}/silver")
+    records = rows.select(*values, "_position").groupBy(*layout.DATA_COLUMNS).agg(F.min("_position").alias("_position"))
+    silver = cleaning.typed_rows(records).join(published, "_position").drop("_position")
+    silver = write_parquet(silver.withColumn("processing_timestamp", F.current_timestamp()), f"{lake_dir}/silver")
 
     delivered = silver.groupBy("source_file").agg(F.count("*").alias("new_records"))
     return verdicts.join(delivered, "source_file", "left").fillna(0, ["new_records"]).select("source_file", "status", "rows", "failed_rules", "new_records")
