@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -42,6 +43,11 @@ def normalized_zero(name: str) -> Column:
     return F.when(c == 0.0, F.lit(0.0)).otherwise(c).alias(name)
 
 
+def record_key(columns: Sequence[str]) -> Column:
+    """128 bits that stand for the values of the given columns: equal records share a key, others do not in practice."""
+    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"))
+
+
 def time_to_int(name: str = "Time") -> Column:
     """Truncate elapsed seconds toward zero into an int, saturating instead of overflowing."""
     c = F.col(name)

@@ -80,6 +80,11 @@ def _file_system(spark: SparkSession, path: str):
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
+def existing_folders(spark: SparkSession, folders: list[str]) -> list[str]:
+    """Those of the given folders that exist."""
+    return [f for f in folders for system, path in [_file_system(spark, f)] if system.exists(path)]
+
+
 def _versions(spark: SparkSession, path: str, whole: bool) -> list[str]:
     """Names of a table's versions in order; with ``whole`` only those whose write was finished."""
     system, folder = _file_system(spark, path)
