@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from cardlake.llm.storage import row_key, saved
 
 BITS = 64
 SLICE = 100_000
+PAIRS_PER_SIGNATURE = 10
+"""How many pairs can be compared in the time that writing and sorting one signature takes."""
 
 
 def fingerprint(text: str | None, shingle_words: int = 4) -> int:
@@ -63,26 +66,52 @@ def certain_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return groups.where(F.size("all") > 1).select(F.explode("all").alias("a"), F.array_min("all").alias("b"))
 
 
-def links_between(parts: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs (a, b) of parts that hold fingerprints at most ``max_bits`` apart.
+def signature_masks(max_bits: int, cuts: int) -> list[tuple[int, int]]:
+    """The bits that each deletion-variant signature keeps, when fingerprints are cut into ``cuts`` segments.
 
-    ``parts`` has distinct fingerprints fp and the part each is known to belong to. Fingerprints
-    are cut into the fewest segments of which one must differ by one bit or none. Each
-    segment is indexed once for each of its bits, with that bit left out, so an equality join
-    finds every such pair; all 64 bits are then compared. Two that agree on a whole segment share all its
-    forms and are paired under the first only.
+    Of two fingerprints at most ``max_bits`` apart, some ``cuts - max_bits + 1`` segments (at least one, which takes
+    ``cuts > max_bits / 2``) differ by one bit or none in total. Each such choice of segments is indexed once for each of
+    its bits, with that bit left out. The second number holds bits of which one must differ for a pair to count:
+    two that agree on all chosen segments share all their signatures, and count under the first only.
     """
-    cuts = max_bits // 2 + 1
     edges = [BITS * k // cuts for k in range(cuts + 1)]
-    segments = [(low, high, sum(1 << k for k in range(low, high))) for low, high in zip(edges, edges[1:])]
-    forms = F.array(*[F.struct(_masked(F.col("fp"), bit, mask & ~(1 << bit)).alias("form"), F.lit(bit).alias("bit")) for low, high, mask in segments for bit in range(low, high)])
-    index = parts.select("fp", "part", F.explode(forms).alias("f")).select("fp", "part", "f.form", "f.bit")
+    masks = []
+    for chosen in combinations(list(map(range, edges, edges[1:])), max(cuts - max_bits + 1, 1)):
+        bits = [bit for segment in chosen for bit in segment]
+        whole = sum(1 << bit for bit in bits)
+        masks += [(whole & ~(1 << bit), whole if k else (1 << BITS) - 1) for k, bit in enumerate(bits)]
+    return masks
+
+
+def best_cuts(count: int, max_bits: int) -> int:
+    """Into how many segments to cut ``count`` fingerprints for the least work.
+
+    More segments give longer signatures, so fewer pairs to compare, but more signatures for each
+    fingerprint. Every choice finds the same links.
+    """
+
+    def work(cuts: int) -> float:
+        masks = signature_masks(max_bits, cuts)
+        return len(masks) * (PAIRS_PER_SIGNATURE + count / 2 ** (1 + min(kept.bit_count() for kept, _ in masks)))
+
+    return min([max_bits // 2 + 1, *range(max_bits + 1, min(max_bits + 4, BITS))], key=work)
+
+
+def links_between(parts: DataFrame, max_bits: int, cuts: int | None = None) -> DataFrame:
+    """Pairs (a, b) of parts that hold fingerprints at most ``max_bits`` apart.
+
+    ``parts`` has distinct fingerprints fp and the part each is known to belong to. An equality join on
+    their signatures (see ``signature_masks``) finds every such pair; all 64 bits are then compared.
+    ``cuts`` is chosen by the number of fingerprints if it is not given.
+    """
+    masks = signature_masks(max_bits, cuts or best_cuts(parts.count(), max_bits))
+    kept, telling = (F.array(*map(_long, column)) for column in zip(*masks))
+    index = parts.select("fp", "part", F.posexplode(kept).alias("number", "mask"))
+    index = index.select("fp", "part", "number", F.xxhash64("number", F.col("fp").bitwiseAND(F.col("mask"))).alias("form"))
     one, two = index.alias("one"), index.alias("two")
     differ = F.col("one.fp").bitwiseXOR(F.col("two.fp"))
     close = F.bit_count(differ) <= max_bits
-    once = F.lit(False)
-    for low, high, mask in segments:
-        once |= F.col("one.bit").between(low, high - 1) & ((F.col("one.bit") == low) | (differ.bitwiseAND(_long(mask)) != 0))
+    once = differ.bitwiseAND(F.get(telling, F.col("one.number"))) != 0
     pairs = one.join(two, (F.col("one.form") == F.col("two.form")) & (F.col("one.part") < F.col("two.part")) & close & once)
     return pairs.select(F.col("one.part").alias("a"), F.col("two.part").alias("b")).distinct()
 

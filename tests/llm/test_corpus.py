@@ -53,15 +53,21 @@ def test_fingerprints_and_groups(docs):
     assert kept.columns == docs.columns and kept.count() == len({r.root for r in rows})
 
 
-def test_links_between_close_fingerprints(spark):
+@pytest.mark.parametrize("cuts", [None, 3, 5, 6, 7])
+def test_links_between_close_fingerprints(spark, cuts):
     pick = random.Random(1)
     values = [pick.getrandbits(64) for _ in range(60)]
     values += [v ^ sum(1 << b for b in pick.sample(range(64), pick.randint(1, 6))) for v in values for _ in range(4)]
     signed = [v - 2**64 if v >= 2**63 else v for v in dict.fromkeys(values)]
-    found = {(r.a, r.b) for r in simhash.links_between(spark.createDataFrame([(v, v) for v in signed], "fp long, part long"), 4).collect()}
+    found = {(r.a, r.b) for r in simhash.links_between(spark.createDataFrame([(v, v) for v in signed], "fp long, part long"), 4, cuts).collect()}
     assert found == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 4}
 
 
+def test_larger_corpora_get_longer_signatures():
+    kept = [min(mask.bit_count() for mask, _ in simhash.signature_masks(4, simhash.best_cuts(n, 4))) for n in (10**5, 10**9, 10**11)]
+    assert kept[0] == 20 and kept == sorted(set(kept))
+
+
 def test_connected_components(spark):
     edges = [(k, k + 1) for k in range(1, 40)] + [(100, 102), (101, 102), (7, 7), (None, 3)]
     found = dict(components.connected(spark.createDataFrame(edges, "a long, b long")).collect())
