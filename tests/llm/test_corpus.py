@@ -261,6 +261,24 @@ def test_url_rules(spark):
     assert all(r.verdict in ("allow", "block") for r in rows.values())
 
 
+def test_url_trees_learn_from_spared_paths_and_given_labels(spark):
+    # Made-up hosts, alike but for their suffix: rules judge .com and parts of .net, nothing is known about .org.
+    places = [(h, s) for h in ("a{}.example.com", "b{}.example.net", "c{}.example.org") for s in ("en", "de", "es", "fr")]
+    urls_ = [f"https://{h.format(k)}/{s}/{k}.html" for k in range(60) for h, s in places]
+    pages = spark.createDataFrame(list(enumerate(urls_)), "page_id long, url string")
+    judged = urls.judge(pages).collect()
+    assert {r.verdict for r in judged if r.rule is None and r.host.endswith(".net")} == {"allow"}
+    unknown = [r.verdict for r in judged if r.host.endswith(".org")]
+    assert unknown.count("allow") >= 0.9 * len(unknown)
+    assert {r.rule for r in judged} == {None, "com/", "example.com/en/", "net/es/", "net/fr/"}
+
+    # Long query strings are unwanted, whatever the host; a third of the URLs has no label.
+    long = [f"{u}?a={k}&b={k}&c={k}" if k // 3 % 2 else u for k, u in enumerate(urls_)]
+    pages = spark.createDataFrame([(k, u, None if k % 3 == 0 else float(k // 3 % 2)) for k, u in enumerate(long)], "page_id long, url string, unwanted double")
+    judged = urls.judge(pages, rules=(), label=F.col("unwanted")).collect()
+    assert all((r.verdict == "block") == bool(r.page_id // 3 % 2) for r in judged)
+
+
 def test_license_rules(spark):
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software."
     texts = [mit, "Prose\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0.", "No license here.", None, ""]
