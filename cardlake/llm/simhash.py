@@ -112,7 +112,8 @@ def links_between(parts: DataFrame, max_bits: int, cuts: int | None = None) -> D
     differ = F.col("one.fp").bitwiseXOR(F.col("two.fp"))
     close = F.bit_count(differ) <= max_bits
     once = differ.bitwiseAND(F.get(telling, F.col("one.number"))) != 0
-    pairs = one.join(two, (F.col("one.form") == F.col("two.form")) & (F.col("one.part") < F.col("two.part")) & close & once)
+    # The planner takes the index for as small as the fingerprints and would gather all of it in the driver to broadcast it.
+    pairs = one.join(two.hint("merge"), (F.col("one.form") == F.col("two.form")) & (F.col("one.part") < F.col("two.part")) & close & once)
     return pairs.select(F.col("one.part").alias("a"), F.col("two.part").alias("b")).distinct()
 
 

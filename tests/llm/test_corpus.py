@@ -63,6 +63,13 @@ def test_links_between_close_fingerprints(spark, cuts):
     assert found == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 4}
 
 
+def test_signatures_are_never_broadcast(spark):
+    """Each fingerprint has dozens of signatures, so the index outgrows what its table's size lets the planner expect."""
+    parts = spark.range(100).select(F.col("id").alias("fp"), F.col("id").alias("part"))
+    plan = simhash.links_between(parts, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_larger_corpora_get_longer_signatures():
     kept = [min(mask.bit_count() for mask, _ in simhash.signature_masks(4, simhash.best_cuts(n, 4))) for n in (10**5, 10**9, 10**11)]
     assert kept[0] == 20 and kept == sorted(set(kept))
