@@ -58,7 +58,8 @@ def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal identifiers of each document: counts and digest of the formatted ones, and all spans."""
     rows = identifiers.identifiers(read_table(spark, source_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(identifiers.KINDS)]
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(identifiers.KINDS)]
     digest = F.sha2(identifiers.listed(F.col("spans")), 256).alias("base_sha256")
     return rows.select("doc_id", *counts, digest, identifiers.listed(F.concat("spans", "found")).alias("spans"))
 

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cardlake.llm import components, decontamination, html, identifiers, licenses, mixing, perplexity, quality, simhash, transcripts, urls
+from cardlake.llm import components, decontamination, html, identifiers, licenses, mixing, perplexity, quality, queries, simhash, transcripts, urls
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, score int"
@@ -196,6 +196,16 @@ def test_formats_match_their_patterns():
     assert identifiers.luhn("4111111111111111") and not identifiers.luhn("4111111111111112")
 
 
+def test_identifiers_are_counted_by_kind(spark, tmp_path):
+    # Addresses and numbers made up for the test.
+    texts = ["a@b.example c@d.example e@f.example", "10.0.0.1 then 10.0.0.2", "4111 1111 1111 1111", "call +49 30 1234567 or x@y.example", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.find_identifiers(spark, str(tmp_path)).orderBy("doc_id").collect()
+    counts = [(r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]) for r in rows]
+    assert counts == [(3, 0, 0, 0), (0, 2, 0, 0), (0, 0, 1, 0), (1, 0, 0, 1), (0, 0, 0, 0)]
+
+
 def test_contexts_discover_identifiers(spark):
     # Made-up numbers: five known phone numbers and one local number in the same context.
     texts = [f"{w} please call us at +1 (555) 010-{k}234 after noon" for k, w in enumerate("abcde")] + ["please call us at 555-0199 after noon", "page 12345 of it", None]
