@@ -20,7 +20,7 @@ def connected(edges: DataFrame) -> DataFrame:
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         edges = _stars(both, larger=True)
         edges = _stars(edges, larger=False).checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -30,13 +30,14 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
-    """Link the neighbours b of each node a (those above it, or those below it and a itself) to the smallest of them."""
+    """Link the neighbours b of each node a (those above it, or those below it and a itself) to the smallest of them.
+
+    ``edges`` is used in two places only, so that the plan of a round stays small.
+    """
     least = edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
     linked = edges.join(least, "a")
     if larger:
-        moved = linked.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        kept = least.where("low < a").select("a", F.col("low").alias("b"))
-    else:
-        moved = linked.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        kept = least.select("a", F.col("low").alias("b"))
-    return moved.unionByName(kept).where("a <> b").distinct()
+        linked = linked.where("b > a or b = low")
+    # The edge from a to the smallest stays; the other neighbours get one of their own.
+    moved = F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b"))
+    return linked.select(moved.alias("a"), F.col("low").alias("b")).distinct()

@@ -81,6 +81,12 @@ def test_connected_components(spark):
     assert found == {k: 1 for k in range(2, 41)} | {101: 100, 102: 100}
 
 
+def test_rounds_of_components_have_small_plans(spark):
+    edges = spark.createDataFrame([(2, 1)], "a long, b long")
+    step = components._stars(components._stars(edges, larger=True), larger=False)
+    assert step._jdf.queryExecution().optimizedPlan().collectLeaves().size() <= 4
+
+
 def test_text_statistics(docs):
     rows = {r.doc_id: r for r in perplexity.quality_rules(docs).collect() if r.doc_id is not None}
     for doc in docs.where("doc_id is not null").collect():
