@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import pytest
@@ -52,6 +53,26 @@ def test_drift_of_equal_and_empty_tables(spark):
     assert drift.feature_drift(rows.limit(0), rows).count() == drift.feature_drift(rows, rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("accuracy", [50, drift.SKETCH_ACCURACY])
+def test_deciles_come_from_few_of_the_values(spark, monkeypatch, accuracy):
+    monkeypatch.setattr(drift, "SKETCH_ACCURACY", accuracy)
+    n = 40_000
+    often = F.when(F.col("id") % 3 == 0, 9_000.0).otherwise(F.col("id").cast("double"))
+    rows = spark.range(n).select((F.col("id") * 1.5).alias("even"), often.alias("often"))
+    probs = [k / 10 for k in range(1, 10)]
+    known = drift._near_edges(rows, ["even", "often"], probs).collect()
+    assert accuracy == 50 or len(known) < n / 10
+    for feature in rows.columns:
+        values = sorted(r[feature] for r in rows.collect())
+        kept = sorted((r.value, r.n) for r in known if r.feature == feature)
+        assert sum(k for _, k in kept) == n
+        for p in range(1, 10):
+            edge = values[p * n // 10 - 1]
+            assert edge in dict(kept)
+            assert sum(k for v, k in kept if v < edge) == bisect_left(values, edge)
+            assert sum(k for v, k in kept if v <= edge) == bisect_right(values, edge)
+
+
 def test_scores_follow_the_stored_model(spark, sf0001):
     scored = E.run_fraud_score_exports(spark, sf0001)
     stored = S.read_current(spark, f"{S.lake_dir(spark, sf0001, 'fraud_score_exports')}/model").collect()
